@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.plans import current, integrity, reports
+from haulwise.plans import admission, current, integrity, reports, rules
 from haulwise.schema import TABLE_ORDER
 from haulwise.session import output_root
 from haulwise.sources.store import TableStore
@@ -230,3 +230,96 @@ def upsert_lots(spark: SparkSession, path: str) -> DataFrame:
     upserter = LotUpserter(job_store(spark, "upsert_lots", path))
     upserter.merge(typed_lots(Tables(spark, path).lot), batch_id="all")
     return upserter.current()
+
+
+# ---------------------------------------------------------------- admission rules
+
+def rule_hiring_age(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
+    return rules.rule_hiring_age(Tables(spark, path).employee, as_of)
+
+
+def rule_single_director(spark: SparkSession, path: str) -> DataFrame:
+    return rules.rule_single_director(Tables(spark, path).clerk)
+
+
+def rule_office_capacity(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_office_capacity(t.clerk, t.office)
+
+
+def rule_salary_floor(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_salary_floor(t.payslip, t.contract, t.clerk)
+
+
+def rule_headcount_cap(spark: SparkSession, path: str, cap: int = 40) -> DataFrame:
+    return rules.rule_headcount_cap(Tables(spark, path).employee, cap)
+
+
+def rule_licence_class(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_licence_class(t.driver, t.vehicle)
+
+
+def rule_leave_cover(spark: SparkSession, path: str, limit: int = 2) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_leave_cover(t.absence, t.clerk, limit)
+
+
+def rule_leave_cover_overlap(spark: SparkSession, path: str, limit: int = 2) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_leave_cover_overlap(t.absence, t.clerk, limit)
+
+
+def rule_attendance_on_leave(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_attendance_on_leave(t.attendance, t.absence)
+
+
+def rule_office_delete(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_office_delete(t.office, t.clerk)
+
+
+def rule_shipments_per_trip(spark: SparkSession, path: str, limit: int = 3) -> DataFrame:
+    return rules.rule_shipments_per_trip(Tables(spark, path).shipment, limit)
+
+
+def rule_trip_payload(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rules.rule_trip_payload(typed_lots(t.lot), t.shipment, t.driver, t.vehicle)
+
+
+# ---------------------------------------------------------------- insert paths
+
+def _admit_write(spark: SparkSession, job: str, path: str, table: str, judged: DataFrame,
+                 stored_cols: list[str]) -> DataFrame:
+    """Write accepted rows as the stored table and rejected rows as its quarantine; return both."""
+    store = job_store(spark, job, path)
+    accepted = store.write(table, judged.filter(F.col("accepted")))
+    rejected = store.write(table + "_quarantine", judged.filter(~F.col("accepted")))
+    return accepted.unionByName(rejected).select(*stored_cols)
+
+
+def admit_attendance(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    judged = admission.admit_attendance(typed_attendance(t.attendance), t.clerk, t.absence)
+    return _admit_write(spark, "admit_attendance", path, "attendance", judged, judged.columns)
+
+
+def admit_clerks(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    judged = admission.admit_clerks(t.clerk, t.office)
+    return _admit_write(spark, "admit_clerks", path, "clerk", judged, judged.columns)
+
+
+def admit_payslips(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    judged = admission.admit_payslips(t.payslip, t.contract, t.clerk)
+    return _admit_write(spark, "admit_payslips", path, "payslip", judged, judged.columns)
+
+
+def admit_drivers(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    judged = admission.admit_drivers(t.driver, t.employee, t.vehicle, checkpoint=lambda d: d.checkpoint())
+    return _admit_write(spark, "admit_drivers", path, "driver", judged, judged.columns)
