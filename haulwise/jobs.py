@@ -13,7 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.plans import admission, current, integrity, reports, rules
+from haulwise.plans import admission, current, fleet, integrity, reports, rules, workforce
+from haulwise.plans import changes as changes_plan
 from haulwise.schema import TABLE_ORDER
 from haulwise.session import output_root
 from haulwise.sources.store import TableStore
@@ -323,3 +324,99 @@ def admit_drivers(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     judged = admission.admit_drivers(t.driver, t.employee, t.vehicle, checkpoint=lambda d: d.checkpoint())
     return _admit_write(spark, "admit_drivers", path, "driver", judged, judged.columns)
+
+
+# ---------------------------------------------------------------- staff operations
+
+def _checkpoint(d: DataFrame) -> DataFrame:
+    """Cut lineage between rounds of an iterative job by writing to the checkpoint folder."""
+    return d.checkpoint(eager=True)
+
+
+def _write_tables(store: TableStore, tables: dict[str, DataFrame]) -> None:
+    for name, df in tables.items():
+        store.write(name, df)
+
+
+def elect_director(spark: SparkSession, path: str) -> DataFrame:
+    """Elect the director; writes the updated clerk table."""
+    t = Tables(spark, path)
+    store = job_store(spark, "elect_director", path)
+    changes = store.write("changes", workforce.elect_director(t.clerk, t.contract))
+    store.write("clerk", workforce.with_roles(t.clerk, changes))
+    return changes
+
+
+def promote_secretaries(spark: SparkSession, path: str) -> DataFrame:
+    """Promote eligible secretaries; writes the updated clerk table."""
+    t = Tables(spark, path)
+    store = job_store(spark, "promote_secretaries", path)
+    judged = store.write("requests", workforce.promote_secretaries(t.employee, t.clerk, t.contract))
+    promoted = judged.filter(F.col("status") == "promoted").select(
+        "employee_id", F.lit("manager").alias("new_role"))
+    store.write("clerk", workforce.with_roles(t.clerk, promoted))
+    return judged
+
+
+def dismiss_employees(spark: SparkSession, path: str) -> DataFrame:
+    """Judge a dismissal of every employee; writes the tables remaining after all allowed dismissals."""
+    tables = _all_tables(spark, path)
+    store = job_store(spark, "dismiss_employees", path)
+    judged = store.write("requests", workforce.dismiss_employees(tables))
+    _write_tables(store, workforce.remaining_after_dismissal(tables, judged))
+    return judged
+
+
+def cascade_delete_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """Judge the deletion of every vehicle; writes the tables remaining after deleting them."""
+    tables = _all_tables(spark, path)
+    store = job_store(spark, "cascade_delete_vehicles", path)
+    judged = store.write("requests", fleet.cascade_delete_vehicles(
+        tables["vehicle"], tables["driver"], tables["trip"], tables["shipment"], tables["lot"]))
+    _write_tables(store, fleet.remaining_after_vehicle_deletion(tables, judged.select("plate")))
+    return judged
+
+
+def seasonal_bonus(spark: SparkSession, path: str, year: int = 2022) -> DataFrame:
+    """Raise June and December pay of `year`; writes a new payslip table."""
+    payslip = Tables(spark, path).payslip
+    store = job_store(spark, "seasonal_bonus", path)
+    bonus = store.write("bonus", workforce.seasonal_bonus(payslip, year))
+    store.write("payslip", workforce.with_bonus(payslip, bonus))
+    return bonus
+
+
+def renew_contracts(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
+    """Renew clerks' non-permanent contracts; writes a new contract table with the added contracts."""
+    t = Tables(spark, path)
+    store = job_store(spark, "renew_contracts", path)
+    renewals = store.write("renewals", workforce.renew_contracts(t.clerk, t.contract, as_of, _checkpoint))
+    store.write("contract", t.contract.unionByName(workforce.new_contract_rows(renewals)))
+    return renewals
+
+
+def normalize_vocabularies(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite vocabulary columns to canonical spelling; writes each updated table."""
+    t = Tables(spark, path)
+    tables = t.as_dict(["clerk", "vehicle", "driver", "contract"])
+    store = job_store(spark, "normalize_vocabularies", path)
+    changes = store.write("changes", changes_plan.vocabulary_changes(tables))
+    _write_tables(store, {name: changes_plan.normalize_table(name, df) for name, df in tables.items()})
+    return changes
+
+
+# ---------------------------------------------------------------- fleet and dispatch
+
+def driver_availability(spark: SparkSession, path: str, year: int = 2022) -> DataFrame:
+    t = Tables(spark, path)
+    return fleet.driver_availability(t.driver, t.trip, year)
+
+
+def next_free_slot(spark: SparkSession, path: str, year: int = 2022) -> DataFrame:
+    t = Tables(spark, path)
+    return fleet.next_free_slot(fleet.monthly_requests(t.driver, year), t.trip)
+
+
+def assign_tracking_ids(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return fleet.assign_tracking_ids(t.trip, t.shipment, _checkpoint)
