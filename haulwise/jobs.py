@@ -13,13 +13,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.plans import admission, current, fleet, integrity, reports, rules, workforce
+from haulwise.plans import admission, current, estimates, fleet, integrity, reports, rules, workforce
 from haulwise.plans import changes as changes_plan
 from haulwise.schema import TABLE_ORDER
 from haulwise.session import output_root
 from haulwise.sources.store import TableStore
 from haulwise.sources.tables import Tables
 from haulwise.sources.typed_load import typed_attendance, typed_lots
+from haulwise.streaming import admission as admission_stream
 
 
 def job_store(spark: SparkSession, job: str, path: str) -> TableStore:
@@ -420,3 +421,51 @@ def next_free_slot(spark: SparkSession, path: str, year: int = 2022) -> DataFram
 def assign_tracking_ids(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return fleet.assign_tracking_ids(t.trip, t.shipment, _checkpoint)
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_consignees_per_driver(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_consignees_per_driver(Tables(spark, path).shipment)
+
+
+def approx_daily_active_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_daily_active_drivers(Tables(spark, path).trip)
+
+
+def approx_lot_weight_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.approx_lot_weight_quantiles(current.current_lots(Tables(spark, path).lot))
+
+
+def heavy_consignees(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.heavy_consignees(Tables(spark, path).shipment)
+
+
+def learn_trip_hours(spark: SparkSession, path: str) -> DataFrame:
+    return estimates.learn_trip_hours(Tables(spark, path).trip)
+
+
+def learn_delivery_lead(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return estimates.learn_delivery_lead(t.trip, t.shipment)
+
+
+# ---------------------------------------------------------------- streams
+
+def lot_stream_admission(spark: SparkSession, path: str) -> DataFrame:
+    """Admit the lot table read as a stream; writes accepted lots and the quarantine."""
+    t = Tables(spark, path)
+    store = job_store(spark, "lot_stream_admission", path)
+    lots = admission_stream.read_stream(spark, path, "lot", file_glob="lot.parquet", max_files=1)
+    verdicts = admission_stream.lot_stream_admission(lots, t.shipment, t.driver, t.vehicle,
+                                                     f"{store.root}/verdicts", f"{store.root}/_checkpoint")
+    store.write("lot", verdicts.filter(F.col("accepted")))
+    store.write("lot_quarantine", verdicts.filter(~F.col("accepted")))
+    return verdicts
+
+
+def attendance_stream_hours(spark: SparkSession, path: str) -> DataFrame:
+    """Worked hours per clerk and day, kept current from the attendance table read as a stream."""
+    store = job_store(spark, "attendance_stream_hours", path)
+    rows = admission_stream.read_stream(spark, path, "attendance", file_glob="attendance.parquet", max_files=1)
+    return admission_stream.attendance_stream_hours(rows, f"{store.root}/current", f"{store.root}/_checkpoint")
