@@ -469,3 +469,60 @@ def attendance_stream_hours(spark: SparkSession, path: str) -> DataFrame:
     store = job_store(spark, "attendance_stream_hours", path)
     rows = admission_stream.read_stream(spark, path, "attendance", file_glob="attendance.parquet", max_files=1)
     return admission_stream.attendance_stream_hours(rows, f"{store.root}/current", f"{store.root}/_checkpoint")
+
+
+# ---------------------------------------------------------------- everything, resumable
+
+RUN_STEPS = [
+    ("load_attendance", load_attendance),
+    ("load_lots", load_lots),
+    ("dedupe_attendance", dedupe_attendance),
+    ("upsert_lots", upsert_lots),
+    ("integrity_audit", integrity_audit),
+    ("normalize_vocabularies", normalize_vocabularies),
+    ("admit_clerks", admit_clerks),
+    ("admit_drivers", admit_drivers),
+    ("admit_payslips", admit_payslips),
+    ("admit_attendance", admit_attendance),
+    ("rule_trip_payload", rule_trip_payload),
+    ("hours_worked", hours_worked),
+    ("payroll_by_role_month", payroll_by_role_month),
+    ("trip_loads", trip_loads),
+    ("vehicle_utilisation", vehicle_utilisation),
+    ("office_occupancy", office_occupancy),
+    ("driver_availability", driver_availability),
+]
+
+
+def run_all_jobs(spark: SparkSession, path: str) -> DataFrame:
+    """Load, validate, admit and report over all tables in dependency order.
+
+    Each step's result is written as a table of this run's store; a step whose
+    table is already committed is skipped, so after a stop (a lost driver or
+    executor) the same call resumes with the first unfinished step. Returns one
+    row per step: its name, whether it ran now or was already done, its row
+    count and where its result lies.
+    """
+    store = job_store(spark, "run_all_jobs", path)
+    report = []
+    for name, step in RUN_STEPS:
+        if store.exists(name):
+            status = "done_before"
+        else:
+            store.write(name, step(spark, path))
+            status = "ran"
+        report.append((name, status, store.read(name).count(), store.current_path(name)))
+    return spark.createDataFrame(report, "step string, status string, row_count long, location string")
+
+
+def dispatch(spark: SparkSession, path: str, requests: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Schedule `requests` over the stored trips; writes trip, shipment and lot tables with the new rows."""
+    t = Tables(spark, path)
+    store = job_store(spark, "dispatch_trips", path)
+    requests = store.write("requests", requests)
+    schedule = store.write("schedule", fleet.dispatch_trips(requests, t.driver, t.vehicle, t.trip, horizon_days,
+                                                            checkpoint=_checkpoint))
+    new = fleet.dispatch_outputs(requests, schedule, t.shipment, t.lot, checkpoint=_checkpoint)
+    for name in ["trip", "shipment", "lot"]:
+        store.write(name, t[name].unionByName(new[name]))
+    return schedule
