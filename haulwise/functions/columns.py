@@ -89,19 +89,29 @@ def parse_clock(c: str | Column) -> Column:
     return F.when(ok, stamp)
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from `start` to `end` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", col(start), col(end))
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Exact microseconds from `start` to `end` (negative when end is earlier)."""
+    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+
+
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def hours_fraction(start: str | Column, end: str | Column) -> Column:
     """Hours from `start` to `end`, as a fraction."""
-    return seconds_between(start, end) / F.lit(3600.0)
+    return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
+
+
+def whole_units(start: str | Column, end: str | Column, unit_micros: int) -> Column:
+    """Whole units from `start` to `end`, floored (so a negative span rounds down)."""
+    return F.floor(micros_between(start, end) / F.lit(float(unit_micros))).cast("long")
 
 
 def day_hours(clock_in: str | Column, clock_out: str | Column) -> Column:
     """Hours worked on one day: whole hours on site, floored, minus one hour."""
-    return F.floor(hours_fraction(clock_in, clock_out)).cast("long") - F.lit(1)
+    return whole_units(clock_in, clock_out, MICROS_PER_HOUR) - F.lit(1)
 
 
 def blocked_until(departs_at: str | Column, hours: str | Column) -> Column:

@@ -20,7 +20,11 @@ from haulwise.functions.columns import (
     norm_contract_type,
     norm_goods,
     norm_lower,
-    seconds_between,
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    micros_between,
+    whole_units,
 )
 from haulwise.operators.intervals import explode_days, merge_intervals
 
@@ -78,9 +82,9 @@ def latest_contract(contract: DataFrame) -> DataFrame:
 def contract_history_intervals(contract: DataFrame) -> DataFrame:
     """Contracts as validity intervals per employee; the newest is open-ended."""
     pairs = (contract.distinct().groupBy("employee_id", "contract_id")
-             .agg(F.min(F.struct("start_date", "contract_type")).alias("c"))
+             .agg(F.min(F.struct("start_date", norm_contract_type("contract_type").alias("t"))).alias("c"))
              .select("employee_id", "contract_id", F.col("c.start_date").alias("valid_from"),
-                     norm_contract_type("c.contract_type").alias("contract_type")))
+                     F.col("c.t").alias("contract_type")))
     w = Window.partitionBy("employee_id").orderBy("valid_from", "contract_id")
     nxt = F.lead("valid_from").over(w)
     return pairs.select(
@@ -210,12 +214,12 @@ def trip_estimates(trip: DataFrame) -> DataFrame:
 
 
 def consignee_delivery_stats(shipment: DataFrame) -> DataFrame:
-    lead = seconds_between("departs_at", "delivers_at")
+    lead = micros_between("departs_at", "delivers_at").cast("decimal(38,0)")
     agg = (shipment.distinct().groupBy("consignee_id")
-           .agg(F.count(F.lit(1)).alias("shipments"), F.sum(lead).alias("_secs"),
+           .agg(F.count(F.lit(1)).alias("shipments"), F.sum(lead).alias("_micros"),
                 F.sum(F.when(F.col("delivers_at") < F.col("departs_at"), 1).otherwise(0)).cast("long")
                 .alias("early")))
-    avg = F.col("_secs") / (F.col("shipments") * F.lit(3600.0))
+    avg = F.col("_micros").cast("double") / (F.col("shipments") * F.lit(float(MICROS_PER_HOUR)))
     return agg.select("consignee_id", "shipments", avg.alias("avg_lead_hours"), "early")
 
 
@@ -251,7 +255,7 @@ def driver_double_bookings(trip: DataFrame) -> DataFrame:
     pairs = first.join(second, ["driver_id", "day"]).filter(
         (F.col("second_departs") > F.col("first_departs")) & (F.col("second_departs") <= F.col("first_end")))
     end = F.least("first_end", "second_end")
-    minutes = F.floor(seconds_between("second_departs", end) / 60).cast("long")
+    minutes = whole_units("second_departs", end, MICROS_PER_MINUTE)
     return pairs.select("driver_id", "first_departs", "second_departs", minutes.alias("overlap_minutes"))
 
 
@@ -275,12 +279,12 @@ def absence_days_by_employee(absence: DataFrame) -> DataFrame:
 def attendance_anomalies(current: DataFrame) -> DataFrame:
     """Attendance days with a missing, reversed, very short or misdated clock time."""
     cin, cout = F.col("clock_in"), F.col("clock_out")
-    secs = seconds_between(cin, cout)
+    micros = micros_between(cin, cout)
     flags = {
         "missing_in": cin.isNull(),
         "missing_out": cout.isNull(),
         "out_before_in": F.coalesce(cout < cin, F.lit(False)),
-        "short_stay": F.coalesce((secs >= 0) & (secs < 3600), F.lit(False)),
+        "short_stay": F.coalesce((micros >= 0) & (micros < MICROS_PER_HOUR), F.lit(False)),
         "wrong_day": F.coalesce(F.to_date(cin) != F.col("work_date"), F.lit(False)),
     }
     out = current.select("work_date", "employee_id", *[v.alias(k) for k, v in flags.items()])
@@ -294,7 +298,7 @@ def late_attendance_report(attendance: DataFrame) -> DataFrame:
     """Per work day: rows received, rows two or more days late, and the longest delay in days."""
     day_start = F.col("work_date").cast("timestamp_ntz")
     late = F.col("received_at") >= F.date_add("work_date", 2).cast("timestamp_ntz")
-    delay = F.floor(seconds_between(day_start, "received_at") / 86400).cast("long")
+    delay = whole_units(day_start, "received_at", MICROS_PER_DAY)
     return (attendance.distinct().groupBy("work_date")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_rows"),
