@@ -37,7 +37,7 @@ def code_for(key: list[str], salt: Column, shape: str) -> Column:
 def assign_codes(requests: DataFrame, key: list[str], shape: str, existing: DataFrame, code_col: str,
                  checkpoint=None, max_rounds: int = 64) -> DataFrame:
     """Add `code_col`: a fresh code per distinct key, unique and absent from `existing` (one column)."""
-    cut = checkpoint or (lambda d: d)
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
     taken = existing.select(F.col(existing.columns[0]).alias(code_col)).filter(F.col(code_col).isNotNull()) \
         .distinct()
     rows = requests.withColumn("_salt", F.lit(0)).withColumn(code_col, code_for(key, F.col("_salt"), shape))

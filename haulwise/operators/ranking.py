@@ -55,9 +55,11 @@ def greedy_unique(rows: DataFrame, order: list[str], keys: list[tuple[str, str]]
     `keys` lists (column, reason) in the order reasons are reported. Adds
     `accepted` and `reason`; a rejected row's reason names the first key for
     which an earlier accepted row holds the same value. Null values never clash.
-    `checkpoint` (a function of a DataFrame) cuts lineage between rounds.
+    `checkpoint` (a function of a DataFrame) cuts lineage between rounds; by
+    default rounds are checkpointed to the session's checkpoint folder, since
+    every round joins the previous round's rows with aggregates of themselves.
     """
-    cut = checkpoint or (lambda d: d)
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
     rows = rows.withColumn("_ord", arrival(order))
     shared = None
     for c, _ in keys:

@@ -43,15 +43,39 @@ def step_rate(distance: Column, rate: float, offset: float) -> Column:
     return F.greatest(F.floor(distance.cast("double") / F.lit(rate) + F.lit(offset)), F.lit(0)).cast("double")
 
 
-def fit_step_rate(df: DataFrame, distance: str, label: str, rates: list[float], offsets: list[float]) -> tuple[float, float]:
-    """The (rate, offset) whose step prediction has the least mean absolute error on `df`.
+def fit_step_rates(df: DataFrame, distance: str, label: str, segments: dict[str, Column], rates: dict[str, list[float]],
+                   offsets: list[float]) -> dict[str, tuple[float, float]]:
+    """Per segment, the (rate, offset) whose step prediction has the least absolute error on the
+    segment's rows.
 
-    Every candidate's total absolute error is one aggregate column of a single
-    pass; ties go to the earliest candidate.
+    Every candidate of every segment is one conditional-sum column of a single
+    aggregation pass; ties go to the earliest candidate.
     """
-    candidates = [(r, o) for r in rates for o in offsets]
-    errors = [F.sum(F.abs(F.col(label).cast("double") - step_rate(F.col(distance), r, o))).alias(f"e{i}")
-              for i, (r, o) in enumerate(candidates)]
-    row = df.select(*errors).first()
-    best = min(range(len(candidates)), key=lambda i: (row[f"e{i}"] if row[f"e{i}"] is not None else float("inf"), i))
-    return candidates[best]
+    cols, index = [], []
+    for name, where in segments.items():
+        for r in rates[name]:
+            for o in offsets:
+                err = F.abs(F.col(label).cast("double") - step_rate(F.col(distance), r, o))
+                cols.append(F.sum(F.when(where, err)).alias(f"e{len(cols)}"))
+                index.append((name, r, o))
+    row = df.select(*cols).first()
+    best: dict[str, tuple[float, float, float]] = {}
+    for i, (name, r, o) in enumerate(index):
+        e = row[f"e{i}"]
+        e = float("inf") if e is None else e
+        if name not in best or e < best[name][0]:
+            best[name] = (e, r, o)
+    return {name: (r, o) for name, (_, r, o) in best.items()}
+
+
+def fit_step_rate(df: DataFrame, distance: str, label: str, rates: list[float], offsets: list[float]) -> tuple[float, float]:
+    """The (rate, offset) with the least mean absolute error over all rows."""
+    return fit_step_rates(df, distance, label, {"all": F.lit(True)}, {"all": rates}, offsets)["all"]
+
+
+def best_divisor(df: DataFrame, distance: str, count: str, divisors: list[float]) -> float:
+    """The divisor d for which `count == floor(distance / d)` holds on the most rows (one pass)."""
+    hits = [F.sum(F.when(F.col(count) == F.floor(F.col(distance) / F.lit(d)), 1).otherwise(0)).alias(f"h{i}")
+            for i, d in enumerate(divisors)]
+    row = df.select(*hits).first()
+    return divisors[max(range(len(divisors)), key=lambda i: (row[f"h{i}"] or 0, -i))]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions.columns import hours_fraction, norm_goods
-from haulwise.operators.regression import fit_least_squares, fit_step_rate, linear_prediction, step_rate
+from haulwise.operators.regression import best_divisor, fit_least_squares, fit_step_rates, linear_prediction, step_rate
 
 # Relative standard deviation of the distinct-count sketches: 1%, well inside a 5% bound.
 DISTINCT_RSD = 0.01
@@ -51,13 +51,26 @@ def heavy_consignees(shipment: DataFrame, share: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------- learned estimates
 
 def learn_trip_hours(trip: DataFrame) -> DataFrame:
-    """Planned hours learned from distance: hours = floor(km / rate + offset), fitted for least
-    absolute error in two passes (a coarse rate grid, then a fine rate and offset grid)."""
-    rows = trip.select("departs_at", "driver_id", "km", "hours")
-    rate, _ = fit_step_rate(rows, "km", "hours", [float(r) for r in range(40, 161)], [0.0])
-    fine = sorted({round(rate + d / 20, 2) for d in range(-20, 21)} | {90.0})
-    rate, offset = fit_step_rate(rows, "km", "hours", fine, [-1.0, -0.5, 0.0, 0.5, 1.0])
-    return rows.select("departs_at", "driver_id", step_rate(F.col("km"), rate, offset).alias("predicted_hours"))
+    """Planned hours learned from distance and stops.
+
+    Trips whose stops follow the usual stop spacing (stops = floor(km / d), d
+    learned as the spacing most trips follow) are planned differently from the
+    rest, so each of the two segments gets its own step model
+    hours = floor(km / rate + offset), fitted for least absolute error: a coarse
+    rate grid, then a fine rate and offset grid around the best coarse rate.
+    Each fit is one aggregation pass over the trips.
+    """
+    rows = trip.select("departs_at", "driver_id", "km", "stops", "hours")
+    spacing = best_divisor(rows, "km", "stops", [float(d) for d in range(100, 601, 10)])
+    regular = F.col("stops") == F.floor(F.col("km") / F.lit(spacing))
+    segments = {"regular": regular, "other": ~regular}
+    coarse = [float(r) for r in range(20, 201)]
+    found = fit_step_rates(rows, "km", "hours", segments, {k: coarse for k in segments}, [0.0])
+    fine = {k: sorted({round(r + d / 20, 2) for d in range(-20, 21)} | {90.0}) for k, (r, _) in found.items()}
+    found = fit_step_rates(rows, "km", "hours", segments, fine, [-1.0, -0.5, 0.0, 0.5, 1.0])
+    (r1, o1), (r2, o2) = found["regular"], found["other"]
+    predicted = F.when(regular, step_rate(F.col("km"), r1, o1)).otherwise(step_rate(F.col("km"), r2, o2))
+    return rows.select("departs_at", "driver_id", predicted.alias("predicted_hours"))
 
 
 LEAD_FEATURES = ["km", "stops", "hours"]
