@@ -64,7 +64,7 @@ def row_key(table: str) -> Column:
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
 
 
-_CLOCK = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$"
+CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
 
 
 def clock_present(c: str | Column) -> Column:
@@ -72,21 +72,20 @@ def clock_present(c: str | Column) -> Column:
     return F.coalesce(F.trim(col(c)) != F.lit(""), F.lit(False))
 
 
-def parse_clock(c: str | Column) -> Column:
-    """Clock text `yyyy-M-d H:mm` (trimmed) as a timestamp; null when it does not read.
+def clock_from_parts(text: str | Column) -> Column:
+    """Trimmed clock text of shape `yyyy-M-d H:mm` as a timestamp; null when it is not a real time.
 
-    The shape is checked with a regular expression and the fields are assembled
-    with `try_make_timestamp_ntz`, which yields null for impossible dates, hours
-    or minutes instead of failing the job.
+    The shape is checked with a regular expression; text of that shape is cast
+    to `timestamp_ntz`, which reads one- or two-digit fields and yields null for
+    impossible dates, hours or minutes, independent of the session time zone.
     """
-    text = F.trim(col(c))
-    ok = text.rlike(_CLOCK)
+    text = col(text)
+    return F.when(text.rlike(CLOCK_SHAPE), text.try_cast("timestamp_ntz"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _CLOCK, i).cast("int")
 
-    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0))
-    return F.when(ok, stamp)
+def parse_clock(c: str | Column) -> Column:
+    """Clock text `yyyy-M-d H:mm` (trimmed) as a timestamp; null when it does not read."""
+    return clock_from_parts(F.trim(col(c)))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.functions.columns import clock_present, parse_clock
+from haulwise.functions.columns import clock_from_parts
 
 
 def typed_attendance(raw: DataFrame) -> DataFrame:
@@ -18,42 +18,36 @@ def typed_attendance(raw: DataFrame) -> DataFrame:
 
     Blank or null clock text is a missing time and is fine; any other text must
     read as `yyyy-M-d H:mm` on a real calendar day, else the row is quarantined
-    as 'bad_clock_in' or 'bad_clock_out' (clock-in checked first).
+    as 'bad_clock_in' or 'bad_clock_out' (clock-in checked first). The parse is
+    staged in successive projections so each text is trimmed and parsed once.
     """
-    cin, cout = parse_clock("clock_in"), parse_clock("clock_out")
-    bad_in = clock_present("clock_in") & cin.isNull()
-    bad_out = clock_present("clock_out") & cout.isNull()
+    trimmed = raw.select("work_date", "employee_id", "received_at",
+                         F.trim("clock_in").alias("_in"), F.trim("clock_out").alias("_out"))
+    parsed = trimmed.select("*", clock_from_parts("_in").alias("clock_in"), clock_from_parts("_out").alias("clock_out"))
+    bad_in = F.coalesce(F.col("_in") != "", F.lit(False)) & F.col("clock_in").isNull()
+    bad_out = F.coalesce(F.col("_out") != "", F.lit(False)) & F.col("clock_out").isNull()
     status = F.when(bad_in, "bad_clock_in").when(bad_out, "bad_clock_out").otherwise("ok")
-    return raw.select(
-        "work_date", "employee_id",
-        cin.alias("clock_in"), cout.alias("clock_out"),
-        "received_at", status.alias("status"),
-    )
+    return parsed.select("work_date", "employee_id", "clock_in", "clock_out", "received_at", status.alias("status"))
 
 
 _NUMBER = r"^-?[0-9]*(\.[0-9]+)?$"
 _LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
-def parse_whole_number(text: Column) -> Column:
-    """Decimal text rounded half away from zero to a long; null when it does not read or fit.
+def whole_number(text: Column) -> Column:
+    """Decimal text (already trimmed) rounded half away from zero to a long; null when it does not
+    read or does not fit 64 bits.
 
     Rounding works on the digits themselves (whole part plus one when the first
-    fraction digit is 5 or more), so long fractions round exactly.
+    fraction digit is 5 or more), so long fractions round exactly. Every
+    sub-expression is referenced once: when Catalyst inlines this expression
+    into a pushed-down filter, nothing is evaluated twice.
     """
-    t = F.trim(text)
-    reads = t.rlike(_NUMBER) & t.rlike("[0-9]")
-    negative = t.startswith("-")
-    body = F.regexp_replace(t, "^-", "")
-    whole_txt = F.regexp_extract(body, r"^([0-9]*)", 1)
-    frac_txt = F.regexp_extract(body, r"\.([0-9]+)$", 1)
-    whole = F.when(whole_txt == "", F.lit(0).cast("decimal(38,0)")).otherwise(
-        whole_txt.try_cast("decimal(38,0)"))
-    bump = F.when(F.substring(frac_txt, 1, 1) >= F.lit("5"), 1).otherwise(0)
-    magnitude = whole + bump
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    fits = value.between(F.lit(_LONG_MIN).cast("decimal(38,0)"), F.lit(_LONG_MAX).cast("decimal(38,0)"))
-    return F.when(reads & fits, value.cast("long"))
+    reads = text.rlike(_NUMBER) & text.rlike("[0-9]")
+    sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    whole = F.concat(F.lit("0"), F.regexp_extract(text, r"^-?([0-9]*)", 1)).try_cast("decimal(38,0)")
+    bump = (F.regexp_extract(text, r"\.([5-9])[0-9]*$", 1) != F.lit("")).cast("int")
+    return F.when(reads, ((whole + bump) * sign).try_cast("long"))
 
 
 def typed_lots(raw: DataFrame) -> DataFrame:
@@ -62,11 +56,8 @@ def typed_lots(raw: DataFrame) -> DataFrame:
     'missing_weight' for null or blank text, 'bad_weight' for text that is not a
     decimal number or does not fit a 64-bit integer, else 'ok'.
     """
-    blank = F.coalesce(F.trim("weight") == "", F.lit(True))
-    weight = parse_whole_number(F.col("weight"))
-    status = F.when(blank, "missing_weight").when(weight.isNull(), "bad_weight").otherwise("ok")
-    return raw.select(
-        "waybill", "tracking_id",
-        F.when(~blank, weight).alias("weight"),
-        "goods", "received_at", status.alias("status"),
-    )
+    trimmed = raw.select("waybill", "tracking_id", "goods", "received_at", F.trim("weight").alias("_text"))
+    parsed = trimmed.withColumn("weight", whole_number(F.col("_text")))
+    blank = F.coalesce(F.col("_text") == "", F.lit(True))
+    status = F.when(blank, "missing_weight").when(F.col("weight").isNull(), "bad_weight").otherwise("ok")
+    return parsed.select("waybill", "tracking_id", "weight", "goods", "received_at", status.alias("status"))
