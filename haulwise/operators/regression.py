@@ -43,39 +43,39 @@ def step_rate(distance: Column, rate: float, offset: float) -> Column:
     return F.greatest(F.floor(distance.cast("double") / F.lit(rate) + F.lit(offset)), F.lit(0)).cast("double")
 
 
-def fit_step_rates(df: DataFrame, distance: str, label: str, segments: dict[str, Column], rates: dict[str, list[float]],
-                   offsets: list[float]) -> dict[str, tuple[float, float]]:
-    """Per segment, the (rate, offset) whose step prediction has the least absolute error on the
-    segment's rows.
-
-    Every candidate of every segment is one conditional-sum column of a single
-    aggregation pass; ties go to the earliest candidate.
+def fit_step_rates(hist: DataFrame, distance: str, label: str, weight: str, segments: dict[str, Column],
+                   rates: dict[str, list[float]], offsets: list[float]) -> dict[str, tuple[float, float]]:
+    """Per segment, the (rate, offset) whose step prediction has the least absolute error.
+
+    `hist` is a histogram of the training rows: distinct (distance, label, ...)
+    values with their row count in `weight`. Its size is bounded by the value
+    domain, not by the number of rows, so trying every candidate on it is
+    cheap at any scale: the candidates are exploded from a literal array and
+    the errors summed per (segment, candidate). Ties go to the earliest candidate.
     """
-    cols, index = [], []
-    for name, where in segments.items():
-        for r in rates[name]:
-            for o in offsets:
-                err = F.abs(F.col(label).cast("double") - step_rate(F.col(distance), r, o))
-                cols.append(F.sum(F.when(where, err)).alias(f"e{len(cols)}"))
-                index.append((name, r, o))
-    row = df.select(*cols).first()
-    best: dict[str, tuple[float, float, float]] = {}
-    for i, (name, r, o) in enumerate(index):
-        e = row[f"e{i}"]
-        e = float("inf") if e is None else e
-        if name not in best or e < best[name][0]:
-            best[name] = (e, r, o)
-    return {name: (r, o) for name, (_, r, o) in best.items()}
-
-
-def fit_step_rate(df: DataFrame, distance: str, label: str, rates: list[float], offsets: list[float]) -> tuple[float, float]:
-    """The (rate, offset) with the least mean absolute error over all rows."""
-    return fit_step_rates(df, distance, label, {"all": F.lit(True)}, {"all": rates}, offsets)["all"]
-
-
-def best_divisor(df: DataFrame, distance: str, count: str, divisors: list[float]) -> float:
-    """The divisor d for which `count == floor(distance / d)` holds on the most rows (one pass)."""
-    hits = [F.sum(F.when(F.col(count) == F.floor(F.col(distance) / F.lit(d)), 1).otherwise(0)).alias(f"h{i}")
-            for i, d in enumerate(divisors)]
-    row = df.select(*hits).first()
-    return divisors[max(range(len(divisors)), key=lambda i: (row[f"h{i}"] or 0, -i))]
+    seg = F.lit(None).cast("string")
+    for name, where in reversed(list(segments.items())):
+        seg = F.when(where, F.lit(name)).otherwise(seg)
+    cands = [(name, i, r, o) for name in segments for i, (r, o) in enumerate((r, o) for r in rates[name] for o in offsets)]
+    grid = F.array(*[F.struct(F.lit(n).alias("seg"), F.lit(i).alias("i"), F.lit(r).alias("rate"), F.lit(o).alias("offset"))
+                     for n, i, r, o in cands])
+    rows = hist.withColumn("_seg", seg).withColumn("_c", F.explode(grid)).filter(F.col("_c.seg") == F.col("_seg"))
+    step = F.greatest(F.floor(F.col(distance).cast("double") / F.col("_c.rate") + F.col("_c.offset")), F.lit(0))
+    err = F.abs(F.col(label).cast("double") - step) * F.col(weight)
+    sums = rows.groupBy("_c").agg(F.sum(err).alias("e")).collect()
+    best: dict[str, tuple[float, int, float, float]] = {}
+    for r in sums:
+        c = r["_c"]
+        score = (r["e"], c["i"])
+        if c["seg"] not in best or score < best[c["seg"]][:2]:
+            best[c["seg"]] = (r["e"], c["i"], c["rate"], c["offset"])
+    return {name: (v[2], v[3]) for name, v in best.items()}
+
+
+def best_divisor(hist: DataFrame, distance: str, count: str, weight: str, divisors: list[float]) -> float:
+    """The divisor d for which `count == floor(distance / d)` holds on the most rows of a histogram."""
+    grid = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(d).alias("d")) for i, d in enumerate(divisors)])
+    rows = hist.withColumn("_c", F.explode(grid))
+    hit = F.when(F.col(count) == F.floor(F.col(distance) / F.col("_c.d")), F.col(weight)).otherwise(0)
+    sums = rows.groupBy("_c").agg(F.sum(hit).alias("h")).collect()
+    return max(sums, key=lambda r: (r["h"] or 0, -r["_c"]["i"]))["_c"]["d"]

@@ -50,7 +50,7 @@ def heavy_consignees(shipment: DataFrame, share: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- learned estimates
 
-def learn_trip_hours(trip: DataFrame) -> DataFrame:
+def learn_trip_hours(trip: DataFrame, checkpoint=None) -> DataFrame:
     """Planned hours learned from distance and stops.
 
     Trips whose stops follow the usual stop spacing (stops = floor(km / d), d
@@ -58,16 +58,22 @@ def learn_trip_hours(trip: DataFrame) -> DataFrame:
     rest, so each of the two segments gets its own step model
     hours = floor(km / rate + offset), fitted for least absolute error: a coarse
     rate grid, then a fine rate and offset grid around the best coarse rate.
-    Each fit is one aggregation pass over the trips.
+
+    Training reads the trips once into a histogram of distinct (km, stops,
+    hours) with counts, whose size is bounded by those columns' domains; every
+    fit runs on that histogram. `checkpoint` materializes it (by default in the
+    session's checkpoint folder).
     """
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
     rows = trip.select("departs_at", "driver_id", "km", "stops", "hours")
-    spacing = best_divisor(rows, "km", "stops", [float(d) for d in range(100, 601, 10)])
+    hist = cut(rows.groupBy("km", "stops", "hours").agg(F.count(F.lit(1)).alias("n")))
+    spacing = best_divisor(hist, "km", "stops", "n", [float(d) for d in range(100, 601, 10)])
     regular = F.col("stops") == F.floor(F.col("km") / F.lit(spacing))
     segments = {"regular": regular, "other": ~regular}
     coarse = [float(r) for r in range(20, 201)]
-    found = fit_step_rates(rows, "km", "hours", segments, {k: coarse for k in segments}, [0.0])
+    found = fit_step_rates(hist, "km", "hours", "n", segments, {k: coarse for k in segments}, [0.0])
     fine = {k: sorted({round(r + d / 20, 2) for d in range(-20, 21)} | {90.0}) for k, (r, _) in found.items()}
-    found = fit_step_rates(rows, "km", "hours", segments, fine, [-1.0, -0.5, 0.0, 0.5, 1.0])
+    found = fit_step_rates(hist, "km", "hours", "n", segments, fine, [-1.0, -0.5, 0.0, 0.5, 1.0])
     (r1, o1), (r2, o2) = found["regular"], found["other"]
     predicted = F.when(regular, step_rate(F.col("km"), r1, o1)).otherwise(step_rate(F.col("km"), r2, o2))
     return rows.select("departs_at", "driver_id", predicted.alias("predicted_hours"))
