@@ -296,10 +296,14 @@ def rule_trip_payload(spark: SparkSession, path: str) -> DataFrame:
 
 def _admit_write(spark: SparkSession, job: str, path: str, table: str, judged: DataFrame,
                  stored_cols: list[str]) -> DataFrame:
-    """Write accepted rows as the stored table and rejected rows as its quarantine; return both."""
+    """Append accepted rows to the stored table and rejected rows to its quarantine; return this batch's rows.
+
+    The judged rows are materialized once, so the two appends do not run the rules twice.
+    """
     store = job_store(spark, job, path)
-    accepted = store.write(table, judged.filter(F.col("accepted")))
-    rejected = store.write(table + "_quarantine", judged.filter(~F.col("accepted")))
+    judged = store.write(f"{table}_judged", judged)
+    accepted = store.add_part(table, judged.filter(F.col("accepted")))
+    rejected = store.add_part(table + "_quarantine", judged.filter(~F.col("accepted")))
     return accepted.unionByName(rejected).select(*stored_cols)
 
 
@@ -388,11 +392,11 @@ def seasonal_bonus(spark: SparkSession, path: str, year: int = 2022) -> DataFram
 
 
 def renew_contracts(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
-    """Renew clerks' non-permanent contracts; writes a new contract table with the added contracts."""
+    """Renew clerks' non-permanent contracts; appends the new contracts as a new part of the contract table."""
     t = Tables(spark, path)
     store = job_store(spark, "renew_contracts", path)
     renewals = store.write("renewals", workforce.renew_contracts(t.clerk, t.contract, as_of, _checkpoint))
-    store.write("contract", t.contract.unionByName(workforce.new_contract_rows(renewals)))
+    store.add_part("contract", workforce.new_contract_rows(renewals))
     return renewals
 
 
@@ -516,7 +520,7 @@ def run_all_jobs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dispatch(spark: SparkSession, path: str, requests: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """Schedule `requests` over the stored trips; writes trip, shipment and lot tables with the new rows."""
+    """Schedule `requests` over the stored trips; appends the new trip, shipment and lot rows as new parts."""
     t = Tables(spark, path)
     store = job_store(spark, "dispatch_trips", path)
     requests = store.write("requests", requests)
@@ -524,5 +528,5 @@ def dispatch(spark: SparkSession, path: str, requests: DataFrame, horizon_days:
                                                             checkpoint=_checkpoint))
     new = fleet.dispatch_outputs(requests, schedule, t.shipment, t.lot, checkpoint=_checkpoint)
     for name in ["trip", "shipment", "lot"]:
-        store.write(name, t[name].unionByName(new[name]))
+        store.add_part(name, new[name])
     return schedule

@@ -115,35 +115,48 @@ def vocabulary_changes(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- cascading deletes
 
-def _children(table: str):
-    return [r for r in REFERENCES if r.parent == table]
-
-
-def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> dict[str, DataFrame]:
+def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame,
+                   checkpoint=None) -> dict[str, DataFrame]:
     """Remove the rows of `table` whose primary key is in `keys`, and every descendant row.
 
     Deletion follows the declared references from parent to child in
-    dependency order: a child row goes when its reference matches a removed
-    parent row and no remaining parent row. Returns every table with the
-    remaining rows (tables untouched by the cascade are returned as they were).
+    dependency order: a child row goes when its reference matches a key that
+    its parent table lost (held by removed rows and by no remaining row).
+    Returns only the tables that can lose rows, with their remaining rows;
+    every other table is unchanged.
+
+    Every reference points at a parent's primary key, so only the lost key set
+    of each table moves down the cascade. Each set is materialized once
+    (`checkpoint`, by default the session's checkpoint folder), so each
+    remaining table is one join against its parents' lost keys, not a chain.
     """
-    pk = PRIMARY_KEYS[table]
-    removed: dict[str, DataFrame] = {table: tables[table].join(keys.select(*pk).distinct(), pk, "left_semi")}
-    remaining = dict(tables)
-    remaining[table] = tables[table].join(keys.select(*pk).distinct(), pk, "left_anti")
-    frontier = [table]
-    while frontier:
-        parent = frontier.pop(0)
-        for ref in _children(parent):
-            if ref.child not in tables:
-                continue
-            gone_keys = removed[parent].select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)])
-            kept_keys = remaining[parent].select(*[F.col(p).alias(c)
-                                                   for p, c in zip(ref.parent_cols, ref.child_cols)])
-            lost = gone_keys.join(kept_keys, ref.child_cols, "left_anti").distinct()
-            child_gone = remaining[ref.child].join(lost, ref.child_cols, "left_semi")
-            removed[ref.child] = (removed[ref.child].unionByName(child_gone) if ref.child in removed
-                                  else child_gone)
-            remaining[ref.child] = remaining[ref.child].join(lost, ref.child_cols, "left_anti")
-            frontier.append(ref.child)
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
+    lost = {table: cut(keys.select(*PRIMARY_KEYS[table]).distinct())}
+    remaining = {table: tables[table].join(lost[table], PRIMARY_KEYS[table], "left_anti")}
+    for child in _descendants(table):
+        refs = [r for r in REFERENCES if r.child == child and r.parent in lost]
+        if not refs or child not in tables:
+            continue
+        rows, gone = tables[child], F.lit(False)
+        for i, ref in enumerate(refs):
+            parent_keys = lost[ref.parent].select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)])
+            rows = rows.join(parent_keys.withColumn(f"_lost{i}", F.lit(True)), ref.child_cols, "left")
+            gone = gone | F.col(f"_lost{i}").isNotNull()
+        flagged = rows.withColumn("_gone", gone).drop(*[f"_lost{i}" for i in range(len(refs))])
+        pk = PRIMARY_KEYS[child]
+        if any(r.parent == child for r in REFERENCES):
+            per_key = flagged.groupBy(*pk).agg(F.bool_or("_gone").alias("_g"), F.bool_or(~F.col("_gone")).alias("_k"))
+            lost[child] = cut(per_key.filter(F.col("_g") & ~F.col("_k")).select(*pk))
+        remaining[child] = flagged.filter(~F.col("_gone")).drop("_gone")
     return remaining
+
+
+def _descendants(table: str) -> list[str]:
+    """Tables below `table` along the references, parents before children."""
+    from haulwise.schema import TABLE_ORDER
+
+    found = {table}
+    for t in TABLE_ORDER:
+        if any(r.child == t and r.parent in found for r in REFERENCES):
+            found.add(t)
+    return [t for t in TABLE_ORDER if t in found and t != table]

@@ -18,6 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_PART = re.compile(r"^part=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,3 +89,22 @@ class TableStore:
         if self.exists(table):
             df = self.read(table).unionByName(df, allowMissingColumns=True)
         return self.write(table, df)
+
+    def add_part(self, table: str, df: DataFrame) -> DataFrame:
+        """Append rows without copying stored ones: `df` becomes the next part `{table}/part=N`.
+
+        Readers of `read_parts` see every committed part; a part left half-written
+        by a failure has no `_SUCCESS` marker and is never read.
+        """
+        parts = [int(m.group(1)) for m in map(_PART.match, list_dirs(self.spark, f"{self.root}/{table}")) if m]
+        path = f"{self.root}/{table}/part={(max(parts) + 1 if parts else 1):06d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read_parts(self, table: str, schema=None) -> DataFrame:
+        paths = [f"{self.root}/{table}/{name}" for name in list_dirs(self.spark, f"{self.root}/{table}")
+                 if _PART.match(name) and committed(self.spark, f"{self.root}/{table}/{name}")]
+        if not paths:
+            raise FileNotFoundError(f"no committed part of {table} under {self.root}")
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)

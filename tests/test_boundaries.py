@@ -86,7 +86,7 @@ def test_cascade_delete_of_a_vehicle_removes_its_freight_but_not_the_employee(sp
     assert [r.plate for r in left["vehicle"].collect()] == ["AB123CE"]
     for t in ["driver", "trip", "shipment", "lot"]:
         assert left[t].count() == 0, t
-    assert left["employee"].count() == 1
+    assert "employee" not in left
 
 
 # ---------------------------------------------------------------- rules

@@ -109,3 +109,19 @@ def test_assigned_codes_are_unique_unused_and_repeatable(spark, shape, pattern):
     taken_set = {r.code for r in taken.collect()}
     assert not (taken_set & set(codes))
     assert sorted(codes) == sorted(r.code for r in assign_codes(keys, ["k"], shape, taken, "code").collect())
+
+
+@pytest.mark.parametrize("table, fraction", [("employee", 0.5), ("vehicle", 0.5), ("office", 1.0)])
+def test_cascade_delete_leaves_no_new_orphans(spark, odd, table, fraction):
+    from haulwise.plans.changes import cascade_delete
+    from haulwise.plans.integrity import foreign_key_violations
+    from haulwise.schema import PRIMARY_KEYS, REFERENCES, TABLE_ORDER
+
+    tables = Tables(spark, odd).as_dict(TABLE_ORDER)
+    keys = tables[table].select(*PRIMARY_KEYS[table]).distinct().sample(fraction=fraction, seed=3)
+    left = {**tables, **cascade_delete(tables, table, keys)}
+    for ref in REFERENCES:
+        before = {r.row_key for r in foreign_key_violations(tables[ref.child], ref, tables[ref.parent]).collect()}
+        after = {r.row_key for r in foreign_key_violations(left[ref.child], ref, left[ref.parent]).collect()}
+        assert after <= before, (ref.rule, sorted(after - before)[:5])
+    assert left[table].join(keys, PRIMARY_KEYS[table], "left_semi").count() == 0
