@@ -325,6 +325,17 @@ def admit_payslips(spark: SparkSession, path: str) -> DataFrame:
     return _admit_write(spark, "admit_payslips", path, "payslip", judged, judged.columns)
 
 
+def admit_employees(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
+    judged = admission.admit_employees(Tables(spark, path).employee, as_of=as_of)
+    return _admit_write(spark, "admit_employees", path, "employee", judged, judged.columns)
+
+
+def admit_shipments(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    judged = admission.admit_shipments(t.shipment, t.trip)
+    return _admit_write(spark, "admit_shipments", path, "shipment", judged, judged.columns)
+
+
 def admit_drivers(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     judged = admission.admit_drivers(t.driver, t.employee, t.vehicle, checkpoint=lambda d: d.checkpoint())
