@@ -118,3 +118,24 @@ def _label(rows: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
 
 def all_of(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
+
+
+def global_rank(df: DataFrame, order: list, name: str = "rank", checkpoint=None) -> DataFrame:
+    """Add `name`: the 1-based position of each row in `order` over the whole DataFrame.
+
+    No unpartitioned window: rows are range-partitioned and sorted by `order`,
+    materialized (`checkpoint`), each partition numbers its own rows, and the
+    row counts of the partitions (one number per partition) give the offsets.
+    Ties in `order` are broken arbitrarily, so pass a total order.
+    """
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
+    ordered = cut(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
+    counts = {r["_pid"]: r["n"] for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = {}, 0
+    for pid in sorted(counts):
+        offsets[pid], total = total, total + counts[pid]
+    if not offsets:
+        return ordered.withColumn(name, F.lit(None).cast("long")).drop("_pid")
+    offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])[F.col("_pid")]
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    return ordered.withColumn(name, (offset + local).cast("long")).drop("_pid")

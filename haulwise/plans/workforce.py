@@ -2,8 +2,8 @@
 secretaries, dismissing employees, seasonal bonuses and contract renewals.
 
 Each takes a DataFrame of requests (or derives one per person) and returns one
-status row per request; `*_tables` helpers give the changed tables, which the
-jobs write as new versions.
+status row per request; `with_roles`, `with_bonus` and `remaining_after_dismissal`
+give the changed tables, which the jobs write as new versions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.columns import norm_contract_type, norm_lower, round_whole
 from haulwise.operators.codes import assign_codes
-from haulwise.plans.changes import cascade_delete
+from haulwise.plans.changes import apply_updates, cascade_delete
 from haulwise.plans.reports import clerk_roles, latest_contract
 
 
@@ -44,10 +44,9 @@ def elect_director(clerk: DataFrame, contract: DataFrame) -> DataFrame:
 
 
 def with_roles(clerk: DataFrame, changes: DataFrame) -> DataFrame:
-    """The clerk table with each changed clerk's role replaced."""
-    new = changes.select("employee_id", "new_role").distinct()
-    return (clerk.join(new, "employee_id", "left")
-            .withColumn("role", F.coalesce("new_role", "role")).select(*clerk.columns))
+    """The clerk table with each changed clerk's role replaced (a keyed update on employee_id)."""
+    new = changes.select("employee_id", F.col("new_role").alias("role")).distinct()
+    return apply_updates(clerk, new, ["employee_id"])
 
 
 # ---------------------------------------------------------------- promotions
@@ -101,9 +100,6 @@ def freight_counts_by_driver(trip: DataFrame, shipment: DataFrame, lot: DataFram
     return trips.join(shipments, "driver_id", "left").join(lots, "driver_id", "left")
 
 
-COUNT_COLUMNS = ["contracts", "payslips", "clerks", "drivers", "absences", "attendance", "trips", "shipments", "lots"]
-
-
 def dismiss_employees(tables: dict[str, DataFrame]) -> DataFrame:
     """Every employee is judged alone: the director is refused; others report the rows a dismissal removes."""
     t = tables

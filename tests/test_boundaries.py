@@ -257,3 +257,12 @@ def test_busy_windows_merge_touching_trips(spark):
     out = reports.driver_busy_windows(trip).orderBy("window_start").collect()
     assert [(r.window_start, r.window_end, r.trips) for r in out] == [
         (T(2022, 3, 1, 0), T(2022, 3, 1, 18), 2), (T(2022, 3, 1, 19), T(2022, 3, 2, 4), 1)]
+
+
+def test_keyed_update_replaces_only_matched_rows(spark):
+    clerk = frame(spark, "clerk", [("E1", "1A", "B0001", "secretary"), ("E2", "1A", "B0002", "analyst"),
+                                   ("E2", "2B", "B0003", "analyst")])
+    changes_df = spark.createDataFrame([("E2", "manager"), ("E9", "director")], "employee_id string, role string")
+    out = sorted(tuple(r) for r in changes.apply_updates(clerk, changes_df, ["employee_id"]).collect())
+    assert out == [("E1", "1A", "B0001", "secretary"), ("E2", "1A", "B0002", "manager"),
+                   ("E2", "2B", "B0003", "manager")]
