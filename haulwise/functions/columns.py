@@ -67,12 +67,7 @@ def row_key(table: str) -> Column:
 CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
 
 
-def clock_present(c: str | Column) -> Column:
-    """A clock value that is neither null nor blank."""
-    return F.coalesce(F.trim(col(c)) != F.lit(""), F.lit(False))
-
-
-def clock_from_parts(text: str | Column) -> Column:
+def parse_clock_text(text: str | Column) -> Column:
     """Trimmed clock text of shape `yyyy-M-d H:mm` as a timestamp; null when it is not a real time.
 
     The shape is checked with a regular expression; text of that shape is cast
@@ -83,11 +78,6 @@ def clock_from_parts(text: str | Column) -> Column:
     return F.when(text.rlike(CLOCK_SHAPE), text.try_cast("timestamp_ntz"))
 
 
-def parse_clock(c: str | Column) -> Column:
-    """Clock text `yyyy-M-d H:mm` (trimmed) as a timestamp; null when it does not read."""
-    return clock_from_parts(F.trim(col(c)))
-
-
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Exact microseconds from `start` to `end` (negative when end is earlier)."""
     return F.timestamp_diff("MICROSECOND", col(start), col(end))

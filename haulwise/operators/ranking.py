@@ -16,8 +16,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,10 +114,6 @@ def _label(rows: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
     return rows.drop(*["_acc_" + c for c, _ in keys])
 
 
-def all_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
 def global_rank(df: DataFrame, order: list, name: str = "rank", checkpoint=None) -> DataFrame:
     """Add `name`: the 1-based position of each row in `order` over the whole DataFrame.
 

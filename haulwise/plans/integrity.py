@@ -39,7 +39,6 @@ from haulwise.schema import (
     WIDTH_TABLES,
 )
 
-VIOLATION_COLUMNS = ["tbl", "row_key", "rule"]
 ROW_RULE_KINDS = ["required", "width", "pattern", "domain", "class_payload", "contract_term", "date_floor"]
 
 

@@ -50,23 +50,23 @@ def rule_headcount_cap(employee: DataFrame, cap: int = 40) -> DataFrame:
 
 # ---------------------------------------------------------------- clerks and offices
 
-def _is_director():
+def is_director():
     return norm_lower("role") == "director"
 
 
 def rule_single_director(clerk: DataFrame) -> DataFrame:
     """The first director in arrival order is accepted; later directors are refused."""
     rows = clerk.select(*CLERK_ORDER).distinct()
-    first = rows.filter(_is_director()).agg(F.min(arrival(CLERK_ORDER)).alias("f")).first()["f"]
+    first = rows.filter(is_director()).agg(F.min(arrival(CLERK_ORDER)).alias("f")).first()["f"]
     if first is None:
         reason = F.lit(None).cast("string")
     else:
         first_lit = F.struct(*[F.lit(first[c]).alias(c) for c in CLERK_ORDER])
-        reason = F.when(_is_director() & (arrival(CLERK_ORDER) > first_lit), "director_exists")
+        reason = F.when(is_director() & (arrival(CLERK_ORDER) > first_lit), "director_exists")
     return _verdict(rows, reason).select(*CLERK_ORDER, "accepted", "reason")
 
 
-def _office_limits(office: DataFrame) -> tuple[DataFrame, int]:
+def office_limits(office: DataFrame) -> tuple[DataFrame, int]:
     limits = office.select("office_id", "capacity").distinct()
     top = limits.agg(F.max("capacity")).first()[0]
     return limits, int(top or 0)
@@ -75,7 +75,7 @@ def _office_limits(office: DataFrame) -> tuple[DataFrame, int]:
 def rule_office_capacity(clerk: DataFrame, office: DataFrame) -> DataFrame:
     """Per office, the first `capacity` clerks in arrival order get a seat; unknown offices are refused."""
     rows = clerk.select(*CLERK_ORDER).distinct()
-    limits, top = _office_limits(office)
+    limits, top = office_limits(office)
     known = rows.join(F.broadcast(limits.select("office_id")), "office_id", "left_semi")
     cuts = group_cutoffs(known, "office_id", CLERK_ORDER, limits, "capacity", top)
     judged = (rows.join(F.broadcast(limits.select("office_id", F.lit(True).alias("_known"))), "office_id", "left")

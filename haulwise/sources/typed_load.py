@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwise.functions.columns import clock_from_parts
+from haulwise.functions.columns import parse_clock_text
 
 
 def typed_attendance(raw: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def typed_attendance(raw: DataFrame) -> DataFrame:
     """
     trimmed = raw.select("work_date", "employee_id", "received_at",
                          F.trim("clock_in").alias("_in"), F.trim("clock_out").alias("_out"))
-    parsed = trimmed.select("*", clock_from_parts("_in").alias("clock_in"), clock_from_parts("_out").alias("clock_out"))
+    parsed = trimmed.select("*", parse_clock_text("_in").alias("clock_in"), parse_clock_text("_out").alias("clock_out"))
     bad_in = F.coalesce(F.col("_in") != "", F.lit(False)) & F.col("clock_in").isNull()
     bad_out = F.coalesce(F.col("_out") != "", F.lit(False)) & F.col("clock_out").isNull()
     status = F.when(bad_in, "bad_clock_in").when(bad_out, "bad_clock_out").otherwise("ok")
