@@ -298,15 +298,22 @@ def _admit_write(spark: SparkSession, job: str, path: str, table: str, judged: D
                  stored_cols: list[str]) -> DataFrame:
     """Append accepted rows to the stored table and rejected rows to its quarantine; return this batch's rows.
 
-    The judged rows are materialized once, so the two appends do not run the rules twice.
+    The judged rows are materialized once, so the two appends do not run the rules twice. Appends
+    are labelled by the input batch, so running the job again on the same input stores nothing twice.
     """
     store = job_store(spark, job, path)
-    judged = store.write(f"{table}_judged", judged)
-    accepted = store.add_part(table, judged.filter(F.col("accepted")))
-    rejected = store.add_part(table + "_quarantine", judged.filter(~F.col("accepted")))
+    batch = _batch_label(path)
+    judged = store.add_part(f"{table}_judged", judged, batch)
+    accepted = store.add_part(table, judged.filter(F.col("accepted")), batch)
+    rejected = store.add_part(table + "_quarantine", judged.filter(~F.col("accepted")), batch)
     return accepted.unionByName(rejected).select(*stored_cols)
 
 
+def _batch_label(path: str) -> str:
+    """A stable label of one input batch, so appending the same batch twice stores it once."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def admit_attendance(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     judged = admission.admit_attendance(typed_attendance(t.attendance), t.clerk, t.absence)
@@ -407,7 +414,7 @@ def renew_contracts(spark: SparkSession, path: str, as_of: str = "2023-01-01") -
     t = Tables(spark, path)
     store = job_store(spark, "renew_contracts", path)
     renewals = store.write("renewals", workforce.renew_contracts(t.clerk, t.contract, as_of, _checkpoint))
-    store.add_part("contract", workforce.new_contract_rows(renewals))
+    store.add_part("contract", workforce.new_contract_rows(renewals), _batch_label(path))
     return renewals
 
 
@@ -539,5 +546,5 @@ def dispatch(spark: SparkSession, path: str, requests: DataFrame, horizon_days:
                                                             checkpoint=_checkpoint))
     new = fleet.dispatch_outputs(requests, schedule, t.shipment, t.lot, checkpoint=_checkpoint)
     for name in ["trip", "shipment", "lot"]:
-        store.add_part(name, new[name])
+        store.add_part(name, new[name], _batch_label(path))
     return schedule

@@ -14,11 +14,12 @@ HDFS, object stores and local disk.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
-_PART = re.compile(r"^part=(\d+)$")
+_NUMBERED = re.compile(r"^part=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -90,21 +91,47 @@ class TableStore:
             df = self.read(table).unionByName(df, allowMissingColumns=True)
         return self.write(table, df)
 
-    def add_part(self, table: str, df: DataFrame) -> DataFrame:
-        """Append rows without copying stored ones: `df` becomes the next part `{table}/part=N`.
+    def add_part(self, table: str, df: DataFrame, batch: str | None = None) -> DataFrame:
+        """Append rows without copying stored ones: `df` becomes a new part `{table}/part=<label>`.
 
-        Readers of `read_parts` see every committed part; a part left half-written
-        by a failure has no `_SUCCESS` marker and is never read.
+        With a `batch` label the append is idempotent: when that batch already
+        has a committed part, nothing is written and that part is returned; an
+        attempt left half-written by a failure (no `_SUCCESS` marker) is never
+        read, and the retry writes beside it. Without a label the part gets the
+        next number.
         """
-        parts = [int(m.group(1)) for m in map(_PART.match, list_dirs(self.spark, f"{self.root}/{table}")) if m]
-        path = f"{self.root}/{table}/part={(max(parts) + 1 if parts else 1):06d}"
+        base = f"{self.root}/{table}"
+        names = list_dirs(self.spark, base)
+        if batch is None:
+            numbers = [int(m.group(1)) for m in map(_NUMBERED.match, names) if m]
+            label = f"{(max(numbers) + 1 if numbers else 1):06d}"
+        else:
+            label = batch
+            done = [n for n in names if _label(n) == label and committed(self.spark, f"{base}/{n}")]
+            if done:
+                return self.spark.read.parquet(f"{base}/{min(done)}")
+            if f"part={label}" in names:
+                label = f"{label}~{uuid.uuid4().hex}"
+        path = f"{base}/part={label}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def read_parts(self, table: str, schema=None) -> DataFrame:
-        paths = [f"{self.root}/{table}/{name}" for name in list_dirs(self.spark, f"{self.root}/{table}")
-                 if _PART.match(name) and committed(self.spark, f"{self.root}/{table}/{name}")]
-        if not paths:
+        """Every committed part of `table`, one committed attempt per batch label."""
+        base = f"{self.root}/{table}"
+        chosen: dict[str, str] = {}
+        for name in sorted(list_dirs(self.spark, base)):
+            label = _label(name)
+            if label is not None and label not in chosen and committed(self.spark, f"{base}/{name}"):
+                chosen[label] = f"{base}/{name}"
+        if not chosen:
             raise FileNotFoundError(f"no committed part of {table} under {self.root}")
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*paths)
+        return reader.parquet(*chosen.values())
+
+
+def _label(name: str) -> str | None:
+    """The batch label of a part folder `part=<label>` or `part=<label>~<attempt>`."""
+    if not name.startswith("part="):
+        return None
+    return name[len("part="):].split("~", 1)[0]

@@ -125,3 +125,17 @@ def test_cascade_delete_leaves_no_new_orphans(spark, odd, table, fraction):
         after = {r.row_key for r in foreign_key_violations(left[ref.child], ref, left[ref.parent]).collect()}
         assert after <= before, (ref.rule, sorted(after - before)[:5])
     assert left[table].join(keys, PRIMARY_KEYS[table], "left_semi").count() == 0
+
+
+def test_part_appends_are_idempotent_per_batch(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="parts-"))
+    one = spark.createDataFrame([(1,), (2,)], "x int")
+    two = spark.createDataFrame([(3,)], "x int")
+    store.add_part("t", one, "b1")
+    store.add_part("t", one, "b1")
+    store.add_part("t", two, "b2")
+    store.add_part("t", two)
+    assert sorted(r.x for r in store.read_parts("t").collect()) == [1, 2, 3, 3]
+    os.makedirs(os.path.join(store.root, "t", "part=b3"))
+    store.add_part("t", two, "b3")
+    assert sorted(r.x for r in store.read_parts("t").collect()) == [1, 2, 3, 3, 3]
