@@ -230,8 +230,8 @@ def upsert_lots(spark: SparkSession, path: str) -> DataFrame:
     from haulwise.plans.changes import LotUpserter
 
     upserter = LotUpserter(job_store(spark, "upsert_lots", path))
-    upserter.merge(typed_lots(Tables(spark, path).lot), batch_id="all")
-    return upserter.current()
+    upserter.merge(typed_lots(Tables(spark, path).lot), batch_id=_batch_label(path))
+    return upserter.materialize()
 
 
 # ---------------------------------------------------------------- admission rules

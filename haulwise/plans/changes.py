@@ -35,38 +35,36 @@ def apply_updates(table: DataFrame, changes: DataFrame, key: list[str]) -> DataF
 class LotUpserter:
     """Merges batches of typed lots into the stored lot table, one row per waybill.
 
-    The store keeps every distinct version seen (`lot_versions`), the current
-    table (`lot`) and the ids of committed batches (`lot_batches`). A batch whose
-    id is already committed is skipped; a batch interrupted before its id was
-    recorded is merged again, which is harmless because the merge is a set
-    union followed by an order-independent pick.
+    Merge on read: a batch appends its distinct lot versions as one part of
+    `lot_versions`, labelled by the batch id, so merging costs the size of the
+    batch, not of the table. A batch whose part is already committed is
+    skipped, and a batch interrupted before its part committed leaves nothing
+    readable and is simply merged again. The current table is the pick of the
+    latest version per waybill over all parts; the pick is associative and
+    idempotent, so it does not depend on how the lots were split into batches
+    or on their order. `current()` computes it, and `materialize()` writes it
+    as the next version of `lot`.
     """
 
     def __init__(self, store: TableStore):
         self.store = store
 
-    def committed_batches(self) -> set[str]:
-        if not self.store.exists("lot_batches"):
-            return set()
-        return {r.batch_id for r in self.store.read("lot_batches").select("batch_id").distinct().collect()}
-
     def merge(self, typed: DataFrame, batch_id: str) -> bool:
         """Merge one batch; returns False when the batch was already merged."""
-        if batch_id in self.committed_batches():
+        if self.store.has_part("lot_versions", batch_id):
             return False
-        new = typed.filter(F.col("status") == "ok").select(*LOT_COLS)
-        if self.store.exists("lot_versions"):
-            new = self.store.read("lot_versions").select(*LOT_COLS).unionByName(new)
-        versions = self.store.write("lot_versions", new.distinct())
-        current = latest_per_key(versions, ["waybill"], ["received_at", "weight", "tracking_id", "goods"],
-                                 ["tracking_id", "weight", "goods", "received_at"])
-        self.store.write("lot", current.select(*LOT_COLS, "versions"))
-        spark = typed.sparkSession
-        self.store.append("lot_batches", spark.createDataFrame([(batch_id,)], "batch_id string"))
+        rows = typed.filter(F.col("status") == "ok").select(*LOT_COLS).distinct()
+        self.store.add_part("lot_versions", rows, batch_id)
         return True
 
     def current(self) -> DataFrame:
-        return self.store.read("lot")
+        versions = self.store.read_parts("lot_versions")
+        out = latest_per_key(versions, ["waybill"], ["received_at", "weight", "tracking_id", "goods"],
+                             ["tracking_id", "weight", "goods", "received_at"])
+        return out.select(*LOT_COLS, "versions")
+
+    def materialize(self) -> DataFrame:
+        return self.store.write("lot", self.current())
 
 
 # ---------------------------------------------------------------- vocabularies

@@ -116,6 +116,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def has_part(self, table: str, batch: str) -> bool:
+        """True when `batch` already has a committed part of `table`."""
+        base = f"{self.root}/{table}"
+        return any(_label(n) == batch and committed(self.spark, f"{base}/{n}") for n in list_dirs(self.spark, base))
+
     def read_parts(self, table: str, schema=None) -> DataFrame:
         """Every committed part of `table`, one committed attempt per batch label."""
         base = f"{self.root}/{table}"
