@@ -516,18 +516,21 @@ RUN_STEPS = [
 ]
 
 
-def run_all_jobs(spark: SparkSession, path: str) -> DataFrame:
+def run_all_jobs(spark: SparkSession, path: str, steps: list[str] | None = None) -> DataFrame:
     """Load, validate, admit and report over all tables in dependency order.
 
     Each step's result is written as a table of this run's store; a step whose
     table is already committed is skipped, so after a stop (a lost driver or
     executor) the same call resumes with the first unfinished step. Returns one
     row per step: its name, whether it ran now or was already done, its row
-    count and where its result lies.
+    count and where its result lies. `steps` limits the run to those steps
+    (in dependency order).
     """
     store = job_store(spark, "run_all_jobs", path)
     report = []
     for name, step in RUN_STEPS:
+        if steps is not None and name not in steps:
+            continue
         if store.exists(name):
             status = "done_before"
         else:

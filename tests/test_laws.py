@@ -139,3 +139,17 @@ def test_part_appends_are_idempotent_per_batch(spark):
     os.makedirs(os.path.join(store.root, "t", "part=b3"))
     store.add_part("t", two, "b3")
     assert sorted(r.x for r in store.read_parts("t").collect()) == [1, 2, 3, 3, 3]
+
+
+def test_run_all_jobs_resumes_with_the_unfinished_steps(spark, small):
+    from haulwise import jobs
+
+    names = [n for n, _ in jobs.RUN_STEPS]
+    first = {r.step: r.status for r in jobs.run_all_jobs(spark, small, steps=names[:3]).collect()}
+    assert set(first.values()) <= {"ran", "done_before"}
+    second = {r.step: (r.status, r.row_count) for r in jobs.run_all_jobs(spark, small).collect()}
+    assert [n for n in names if n in second] == names
+    assert all(second[n][0] == "done_before" for n in names[:3])
+    third = {r.step: (r.status, r.row_count) for r in jobs.run_all_jobs(spark, small).collect()}
+    assert all(status == "done_before" for status, _ in third.values())
+    assert {n: c for n, (_, c) in third.items()} == {n: c for n, (_, c) in second.items()}
