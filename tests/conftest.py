@@ -15,7 +15,6 @@ if str(REPO) not in sys.path:
 # Python workers started by Spark must import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join([str(REPO), os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
 
-from haulwise.session import build_session  # noqa: E402
 
 
 def data_dir(name: str) -> str:
@@ -25,6 +24,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from haulwise.session import build_session
+
     folder = tempfile.mkdtemp(prefix="haulwise-test-")
     session = build_session("local[4]", 8, extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setCheckpointDir(folder)
