@@ -34,6 +34,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def sync_checkpoint_dir(spark: SparkSession) -> None:
+    """Point Spark's lineage checkpoints at the folder named by `spark.checkpoint.dir`, when set.
+
+    `DataFrame.checkpoint()` writes to the context's checkpoint folder, which a
+    session configured at runtime may not have; this reads the session setting
+    and never invents a folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def output_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, where jobs write their tables.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.schema import SCHEMAS
+from haulwise.session import sync_checkpoint_dir
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -20,6 +21,7 @@ class Tables:
     """Lazy access to the tables of one folder: `Tables(spark, path).trip` is a DataFrame."""
 
     def __init__(self, spark: SparkSession, path: str):
+        sync_checkpoint_dir(spark)
         self.spark, self.path = spark, path
         self._frames: dict[str, DataFrame] = {}
 
