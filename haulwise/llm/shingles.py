@@ -15,9 +15,8 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 2**64)
 _PLACE = np.random.default_rng(77).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,13 +79,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of the lower-cased bytes of each span, equal for equal bytes wherever they stand."""
+def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of `letters` (one random 64-bit number per letter), equal wherever the span stands."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[_LOWER[data]] * _powers(_BASE, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers(_UNBASE, len(data))[starts])
+    total = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(letters * _powers(_BASE, len(letters)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers(_UNBASE, len(letters))[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word (and the end)."""
+    starts, ends, first = word_spans(data, offsets)
+    return span_hashes(_BYTE[data], starts, ends), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +118,6 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order."""
     for _, _, data, offsets in text_slices(texts):
-        starts, ends, first = word_spans(data, offsets)
-        hashes, bounds = shingle_hashes(span_hashes(data, starts, ends), first, size)
+        hashes, bounds = shingle_hashes(*word_hashes(data, offsets), size)
         for row in range(len(offsets) - 1):
             yield np.unique(hashes[bounds[row]:bounds[row + 1]])
