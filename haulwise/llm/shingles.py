@@ -65,11 +65,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each text the index of its first word (and the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _SPACE,
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the index of its first word (and the end).
+
+    `gap` tells for each of the 256 bytes whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     after_gap = np.concatenate(([True], ~inside[:-1])) | edge[:-1]
@@ -88,10 +92,15 @@ def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * _powers(_UNBASE, len(letters))[starts])
 
 
+def letter_values(data: np.ndarray) -> np.ndarray:
+    """The random number of each byte, the same for A-Z as for a-z."""
+    return _BYTE[data]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the index of its first word (and the end)."""
     starts, ends, first = word_spans(data, offsets)
-    return span_hashes(_BYTE[data], starts, ends), first
+    return span_hashes(letter_values(data), starts, ends), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
