@@ -194,3 +194,10 @@ def _links(docs: DataFrame, heads: DataFrame, shingle: int, percent: int, work:
         members = work.store(rest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")), "members")
         small, pivots = SMALL_OPEN_BUCKET, pivots * 4
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `near_duplicates` keeps with its default parameters, with all their columns."""
+    drop = near_duplicates(docs.select("doc_id", "text")).filter("not kept").select(
+        F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(drop, F.col("doc_id") == F.col("_dropped"), "left_anti")
