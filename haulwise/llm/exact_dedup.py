@@ -37,8 +37,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", digest: Callable[[
     hashed = work.store(texts.select("doc_id", digest("text").alias("hash"), F.sha2("text", 256).alias("text_sha256")),
                         "hashed")
     groups = work.store(_groups(hashed, ["hash"], keep), "groups")
-    repeated = groups.filter("group_size > 1").select("hash")
-    ends = (texts.withColumn("hash", digest("text")).join(repeated, "hash", "left_semi")
+    repeated = groups.filter("group_size > 1").select("hash", "group_size")
+    ends = (join_spread(texts.withColumn("hash", digest("text")), repeated, ["hash"], "group_size", "doc_id")
             .groupBy("hash").agg(F.min("text").alias("low"), F.max("text").alias("high")))
     clashing = work.store(ends.filter("low != high").select("hash"), "clashing")
     rows = join_spread(hashed, groups.join(clashing, "hash", "left_anti").withColumn("n", F.col("group_size")),
