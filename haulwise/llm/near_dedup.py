@@ -6,14 +6,16 @@ Two documents are linked when their sets of word shingles overlap by at least
 1. Each text becomes a set of 64-bit shingle hashes and a signature: the minima
    of `bands * rows` universal hashes. Documents with equal sets form a class
    that goes on as its smallest id.
-2. Documents that agree on all minima of a band share a bucket. In a small
-   bucket all members are compared. In a large one everyone is compared with
-   one pivot, which then leaves; this repeats, with four times the pivots, only
-   where the members do not yet belong to one group. So a group of n near copies
-   costs about n comparisons, not n squared, and no link between groups is lost.
-3. A comparison first estimates the similarity from the signatures and drops
+2. Documents that agree on all minima of a band share a bucket. Everyone in a
+   bucket is compared with its most central member, the one that shares the
+   largest buckets. That joins nearly all near copies of a text at the cost of
+   one comparison each.
+3. Where a bucket still holds several groups, members of different groups that
+   agree on a second band are compared with each other, so no link between
+   groups is lost. Within a group nothing more is compared.
+4. A comparison first estimates the similarity from the signatures and drops
    pairs far below the threshold, then counts the intersection of the full sets.
-4. Components come from alternating large-star and small-star.
+5. Components come from alternating large-star and small-star.
 
 At a similarity of exactly 0.8 the default 32 bands of 6 minima miss a pair
 with a probability of 0.00006, and less above it.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.llm.components import connected_components
@@ -34,10 +36,9 @@ from haulwise.llm.workspace import Workspace
 from haulwise.operators.skew import join_spread
 
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, buckets array<long>"
-# Members that are all compared with each other: in fresh buckets, and where groups are known.
-SMALL_BUCKET, SMALL_OPEN_BUCKET = 4, 32
-# All remaining pairs are compared at once when there are no more than this many per document.
-PAIRS_PER_DOCUMENT = 4
+# Common bands of members of different groups from which on they are compared. At a similarity of 0.8, one pair in a
+# thousand has fewer, and it is lost only if no other document joins the two.
+LEAST_COMMON = 2
 # Standard deviations below the threshold at which an estimate rules a pair out.
 ESTIMATE_MARGIN = 4.5
 
@@ -90,39 +91,29 @@ def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, hashes array<long>")
 
 
-def likely(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) whose set sizes allow the threshold and whose signatures don't rule it out."""
+def confirmed(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose signatures allow it and whose full sets overlap by at least `percent` of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (np.stack([np.frombuffer(x, np.uint32) for x in batch.column(k).to_pylist()])
-                           for k in (2, 3))
-            floor = threshold - ESTIMATE_MARGIN * (threshold * (1 - threshold) / left.shape[1]) ** 0.5
-            keep = pa.array((left == right).mean(axis=1) >= floor)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)],
-                                             names=["a", "b"])
-
-    size = signed.select("doc_id", "n_shingles", "signature")
-    joined = (pairs.join(size.toDF("a", "n_a", "signature_a"), "a").join(size.toDF("b", "n_b", "signature_b"), "b")
-              .filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold))
-    return joined.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long")
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets overlap by at least `percent` of their union, in whole numbers."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            if batch.num_rows:
+                left, right = (np.stack([np.frombuffer(x, np.uint32) for x in batch.column(k).to_pylist()])
+                               for k in (2, 3))
+                threshold = percent / 100
+                floor = threshold - ESTIMATE_MARGIN * (threshold * (1 - threshold) / left.shape[1]) ** 0.5
+                keep = pa.array((left == right).mean(axis=1) >= floor)
+                yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)],
+                                                 names=["a", "b"])
+
+    signed = candidates.select("doc_id", "signature")
+    likely = (pairs.join(signed.toDF("a", "signature_a"), "a").join(signed.toDF("b", "signature_b"), "b")
+              .select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long"))
+    sets = candidates.select("doc_id", "hashes")
+    both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
             .filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b"))
 
 
-def _within(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members that belong to different groups."""
-    return (members.toDF("bucket", "a", "group_a").join(members.toDF("bucket", "b", "group_b"), "bucket")
-            .filter("a < b and group_a != group_b").select("a", "b"))
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands: int = 32, rows: int = 6) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept.
 
@@ -144,7 +135,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
         "doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     copies = work.store(copies, "copies")
     heads = usable.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    heads = work.store(heads.select("doc_id", "n_shingles", "signature", "buckets"), "heads")
+    heads = heads.select("doc_id", "n_shingles", "signature", "buckets")
     links = _links(docs, heads, shingle, percent, work)
     found = connected_components(links.unionByName(copies), work)
     by_id = signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -156,44 +147,37 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, bands:
 def _links(docs: DataFrame, heads: DataFrame, shingle: int, percent: int, work: Workspace) -> DataFrame:
     """Links (a, b) that join the same groups as all links between the documents `heads` would."""
     exploded = heads.select(F.explode("buckets").alias("bucket"), "doc_id")
-    shared = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = join_spread(exploded, work.store(shared, "shared"), ["bucket"], "n", "doc_id")
-    members = work.store(members.withColumn("group", F.col("doc_id")), "members")
-    links = heads.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).filter("a < b")
-    affordable, small, pivots = PAIRS_PER_DOCUMENT * heads.count(), SMALL_BUCKET, 1
-    while True:
-        buckets = work.store(members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-            .filter("low != high").select("bucket", "n"), "buckets")
-        cost = buckets.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
-        if cost is None:
-            return links
-        few = buckets if cost <= affordable else buckets.filter(F.col("n") <= small)
-        pairs = _within(members.join(few.select("bucket"), "bucket", "left_semi"))
-        if cost > affordable:
-            large = work.store(join_spread(members, buckets.filter(F.col("n") > small), ["bucket"], "n", "doc_id"),
-                               "large")
-            first = Window.partitionBy("bucket").orderBy("doc_id")
-            chosen = large.withColumn("turn", F.row_number().over(first)).filter(F.col("turn") <= F.lit(pivots))
-            chosen = work.store(chosen.select("bucket", F.col("doc_id").alias("pivot"),
-                                              F.col("group").alias("pivot_group")).join(buckets, "bucket"), "pivots")
-            pairs = pairs.unionByName(join_spread(large, chosen, ["bucket"], "n", "doc_id")
-                                      .filter("doc_id != pivot and group != pivot_group")
-                                      .select(F.least("pivot", "doc_id").alias("a"),
-                                              F.greatest("pivot", "doc_id").alias("b")))
-        pairs = work.store(likely(pairs.distinct(), heads, percent / 100), "pairs")
-        ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
-        sets = work.store(full_sets(docs.join(ends.distinct(), "doc_id", "left_semi"), shingle), "sets")
-        links = links.unionByName(work.store(confirmed(pairs, sets, percent), "confirmed"))
-        if cost <= affordable:
-            return links
-        groups = connected_components(links, work)
-        links = groups.toDF("a", "b")
-        rest = large.drop("group").join(chosen.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"],
-                                        "left_anti")
-        members = work.store(rest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")), "members")
-        small, pivots = SMALL_OPEN_BUCKET, pivots * 4
+    shared = work.store(exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared")
+    members = work.store(join_spread(exploded, shared.withColumn("size", F.col("n")), ["bucket"], "n", "doc_id"),
+                         "members")
+    central = members.groupBy("doc_id").agg(F.sum("size").alias("rank"))
+    sets = full_sets(docs.join(central.select("doc_id"), "doc_id", "left_semi"), shingle)
+    candidates = work.store(heads.join(central, "doc_id").join(sets, "doc_id"), "candidates")
+
+    ranked = members.join(candidates.select("doc_id", "rank"), "doc_id")
+    pivots = work.store(ranked.groupBy("bucket").agg(
+        F.max_by("doc_id", F.struct("rank", -F.col("doc_id"))).alias("pivot"), F.count(F.lit(1)).alias("n")), "pivots")
+    pairs = (join_spread(members, pivots, ["bucket"], "n", "doc_id").filter("doc_id != pivot")
+             .select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct())
+    links = work.store(confirmed(pairs, candidates, percent), "links-to-pivots")
+
+    groups = connected_components(links, work).withColumnRenamed("node", "doc_id")
+    grouped = work.store(members.select("bucket", "doc_id").join(groups, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")), "grouped")
+    still_open = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.count(F.lit(1)).alias("n")).filter("low != high and n > 2")
+    rest = (grouped.join(still_open.select("bucket"), "bucket", "left_semi")
+            .join(candidates.select("doc_id", "n_shingles", "buckets"), "doc_id"))
+    left, right = (rest.toDF(*[c if c == "bucket" else f"{c}_{side}" for c in rest.columns]) for side in "ab")
+    agreed = F.array_intersect("buckets_a", "buckets_b")
+    # a pair is taken in the first of its common buckets only
+    wanted = ((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+              & (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+              & (F.size(agreed) >= LEAST_COMMON) & (F.element_at(agreed, 1) == left["bucket"]))
+    pairs = left.join(right, (left["bucket"] == right["bucket"]) & wanted).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    more = work.store(confirmed(pairs, candidates, percent), "links-between-groups")
+    return groups.toDF("a", "b").unionByName(more)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
