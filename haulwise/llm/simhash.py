@@ -109,7 +109,7 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
 
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = work.store(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    found = work.store(texts.repartitionByRange(order[0]).sortWithinPartitions(*order).mapInArrow(
         run, f"{DESCRIBED}, edge string, part long, text string"), "described")
     first = found.filter("edge = 'first'").select("part", F.col("text").alias("following"))
     parts = first.select("part")
