@@ -10,9 +10,10 @@ Two documents are linked when their sets of word shingles overlap by at least
    bucket is compared with its most central member, the one that shares the
    largest buckets. That joins nearly all near copies of a text at the cost of
    one comparison each.
-3. Where a bucket still holds several groups, members of different groups that
-   agree on a second band are compared with each other, so no link between
-   groups is lost. Within a group nothing more is compared.
+3. Where a bucket still holds several groups, members of different groups are
+   compared if they share a shingle that the central member lacks, or are short
+   enough to do without. All others provably can't be linked, so no link between
+   groups is lost, and within a group nothing more is compared.
 4. A comparison first estimates the similarity from the signatures and drops
    pairs far below the threshold, then counts the intersection of the full sets.
 5. Components come from alternating large-star and small-star.
@@ -24,10 +25,11 @@ with a probability of 0.00006, and less above it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.llm.components import connected_components
@@ -36,9 +38,6 @@ from haulwise.llm.workspace import Workspace
 from haulwise.operators.skew import join_spread
 
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, buckets array<long>"
-# Common bands of members of different groups from which on they are compared. At a similarity of 0.8, one pair in a
-# thousand has fewer, and it is lost only if no other document joins the two.
-LEAST_COMMON = 2
 # Standard deviations below the threshold at which an estimate rules a pair out.
 ESTIMATE_MARGIN = 4.5
 
@@ -166,20 +165,41 @@ def _links(docs: DataFrame, heads: DataFrame, shingle: int, percent: int, work:
         "component", F.coalesce("component", "doc_id")), "grouped")
     still_open = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                F.count(F.lit(1)).alias("n")).filter("low != high and n > 2")
-    rest = (grouped.join(still_open.select("bucket"), "bucket", "left_semi")
-            .join(candidates.select("doc_id", "n_shingles", "buckets"), "doc_id"))
-    left, right = (rest.toDF(*[c if c == "bucket" else f"{c}_{side}" for c in rest.columns]) for side in "ab")
-    agreed = F.array_intersect("buckets_a", "buckets_b")
-    # a pair is taken in the first of its common buckets only
-    wanted = ((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
-              & (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-              & (F.size(agreed) >= LEAST_COMMON) & (F.element_at(agreed, 1) == left["bucket"]))
-    pairs = left.join(right, (left["bucket"] == right["bucket"]) & wanted).select(
-        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-    more = work.store(confirmed(pairs, candidates, percent), "links-between-groups")
+    around = (join_spread(grouped, still_open.join(pivots.drop("n"), "bucket").drop("low", "high"), ["bucket"], "n",
+                          "doc_id").filter("doc_id != pivot").select("pivot", "doc_id", "component").distinct())
+    more = work.store(confirmed(_between_groups(around, candidates, percent, work), candidates, percent),
+                      "links-between-groups")
     return groups.toDF("a", "b").unionByName(more)
 
 
+def _between_groups(around: DataFrame, candidates: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Pairs (a, b) of documents around one pivot that may be linked though their groups differ.
+
+    At least one of the two isn't linked with the pivot. So what it has in common
+    with the pivot isn't enough, and both must also share a shingle that the
+    pivot lacks, unless the other document is so short that less is enough.
+    """
+    sets = candidates.select("doc_id", "hashes")
+    around = (around.join(sets, "doc_id").join(sets.toDF("pivot", "pivot_hashes"), "pivot")
+              .select("pivot", "doc_id", "component", F.size("hashes").alias("size"),
+                      F.array_except("hashes", "pivot_hashes").alias("own")))
+    around = work.store(around.withColumn("common", F.col("size") - F.size("own")), "around")
+
+    def pairs(rows: DataFrame, key: list[str], condition: Column) -> DataFrame:
+        left, right = (rows.toDF(*[c if c in key else f"{c}_{side}" for c in rows.columns]) for side in "ab")
+        same = [left[c] == right[c] for c in key]
+        return left.join(right, reduce(Column.__and__, [*same, condition])).select(
+            F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+
+    needed = (F.col("size_a") + F.col("size_b")) * percent
+    apart = ((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+             & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent))
+    rows = around.drop("own")
+    shared = pairs(around.select(*rows.columns, F.explode("own").alias("shingle")), ["pivot", "shingle"], apart)
+    short = pairs(rows, ["pivot"], apart & (F.least("common_a", "common_b") * (100 + percent) >= needed))
+    return shared.unionByName(short).distinct()
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps with its default parameters, with all their columns."""
     drop = near_duplicates(docs.select("doc_id", "text")).filter("not kept").select(
