@@ -64,7 +64,7 @@ def row_key(table: str) -> Column:
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
 
 
-CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
+CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def parse_clock_text(text: str | Column) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from haulwise.plans import admission, current, estimates, fleet, integrity, reports, rules, workforce
 from haulwise.plans import changes as changes_plan
-from haulwise.schema import TABLE_ORDER
+from haulwise.schema import PRIMARY_KEYS, SCHEMAS, TABLE_ORDER
 from haulwise.session import output_root
-from haulwise.sources.store import TableStore
+from haulwise.sources.store import TableStore, content_label, is_folder
 from haulwise.sources.tables import Tables
 from haulwise.sources.typed_load import typed_attendance, typed_lots
 from haulwise.streaming import admission as admission_stream
@@ -230,7 +230,7 @@ def upsert_lots(spark: SparkSession, path: str) -> DataFrame:
     from haulwise.plans.changes import LotUpserter
 
     upserter = LotUpserter(job_store(spark, "upsert_lots", path))
-    upserter.merge(typed_lots(Tables(spark, path).lot), batch_id=_batch_label(path))
+    upserter.merge(typed_lots(Tables(spark, path).lot), batch_id=content_label(spark, f"{path}/lot.parquet"))
     return upserter.materialize()
 
 
@@ -295,23 +295,24 @@ def rule_trip_payload(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- insert paths
 
 def _admit_write(spark: SparkSession, job: str, path: str, table: str, judged: DataFrame,
-                 stored_cols: list[str]) -> DataFrame:
+                 stored_cols: list[str], *settings: object) -> DataFrame:
     """Append accepted rows to the stored table and rejected rows to its quarantine; return this batch's rows.
 
     The judged rows are materialized once, so the two appends do not run the rules twice. Appends
-    are labelled by the input batch, so running the job again on the same input stores nothing twice.
+    are labelled by the incoming files and the job's settings, so the same batch is stored once
+    and new files in a known folder are a new batch, of which only rows with new keys are added.
     """
     store = job_store(spark, job, path)
-    batch = _batch_label(path)
+    batch = content_label(spark, f"{path}/{table}.parquet", *settings)
     judged = store.add_part(f"{table}_judged", judged, batch)
-    accepted = store.add_part(table, judged.filter(F.col("accepted")), batch)
-    rejected = store.add_part(table + "_quarantine", judged.filter(~F.col("accepted")), batch)
-    return accepted.unionByName(rejected).select(*stored_cols)
-
-
-def _batch_label(path: str) -> str:
-    """A stable label of one input batch, so appending the same batch twice stores it once."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+    accepted = judged.filter(F.col("accepted")).select(*[c for c in SCHEMAS[table].fieldNames() if c in judged.columns])
+    if table == "payslip":
+        accepted = accepted.withColumns({c: F.round(c, 0) for c in ("amount", "deductions")})
+    if not store.has_part(table, batch) and store.has_parts(table):
+        accepted = accepted.join(store.read_parts(table).select(*PRIMARY_KEYS[table]), PRIMARY_KEYS[table], "left_anti")
+    store.add_part(table, accepted, batch)
+    store.add_part(table + "_quarantine", judged.filter(~F.col("accepted")), batch)
+    return judged.select(*stored_cols)
 
 
 def admit_attendance(spark: SparkSession, path: str) -> DataFrame:
@@ -334,7 +335,7 @@ def admit_payslips(spark: SparkSession, path: str) -> DataFrame:
 
 def admit_employees(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
     judged = admission.admit_employees(Tables(spark, path).employee, as_of=as_of)
-    return _admit_write(spark, "admit_employees", path, "employee", judged, judged.columns)
+    return _admit_write(spark, "admit_employees", path, "employee", judged, judged.columns, as_of)
 
 
 def admit_shipments(spark: SparkSession, path: str) -> DataFrame:
@@ -405,7 +406,7 @@ def seasonal_bonus(spark: SparkSession, path: str, year: int = 2022) -> DataFram
     payslip = Tables(spark, path).payslip
     store = job_store(spark, "seasonal_bonus", path)
     bonus = store.write("bonus", workforce.seasonal_bonus(payslip, year))
-    store.write("payslip", workforce.with_bonus(payslip, bonus))
+    store.write("payslip", workforce.with_bonus(payslip, year))
     return bonus
 
 
@@ -414,7 +415,8 @@ def renew_contracts(spark: SparkSession, path: str, as_of: str = "2023-01-01") -
     t = Tables(spark, path)
     store = job_store(spark, "renew_contracts", path)
     renewals = store.write("renewals", workforce.renew_contracts(t.clerk, t.contract, as_of, _checkpoint))
-    store.add_part("contract", workforce.new_contract_rows(renewals), _batch_label(path))
+    store.add_part("contract", workforce.new_contract_rows(renewals),
+                   content_label(spark, f"{path}/contract.parquet", as_of))
     return renewals
 
 
@@ -474,11 +476,18 @@ def learn_delivery_lead(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+def _table_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table's files as a stream, whether it is stored as one file or as a folder of files."""
+    if is_folder(spark, f"{path}/{table}.parquet"):
+        return admission_stream.read_stream(spark, f"{path}/{table}.parquet", table, max_files=1)
+    return admission_stream.read_stream(spark, path, table, file_glob=f"{table}.parquet", max_files=1)
+
+
 def lot_stream_admission(spark: SparkSession, path: str) -> DataFrame:
     """Admit the lot table read as a stream; writes accepted lots and the quarantine."""
     t = Tables(spark, path)
     store = job_store(spark, "lot_stream_admission", path)
-    lots = admission_stream.read_stream(spark, path, "lot", file_glob="lot.parquet", max_files=1)
+    lots = _table_stream(spark, path, "lot")
     verdicts = admission_stream.lot_stream_admission(lots, t.shipment, t.driver, t.vehicle,
                                                      f"{store.root}/verdicts", f"{store.root}/_checkpoint")
     store.write("lot", verdicts.filter(F.col("accepted")))
@@ -489,7 +498,7 @@ def lot_stream_admission(spark: SparkSession, path: str) -> DataFrame:
 def attendance_stream_hours(spark: SparkSession, path: str) -> DataFrame:
     """Worked hours per clerk and day, kept current from the attendance table read as a stream."""
     store = job_store(spark, "attendance_stream_hours", path)
-    rows = admission_stream.read_stream(spark, path, "attendance", file_glob="attendance.parquet", max_files=1)
+    rows = _table_stream(spark, path, "attendance")
     return admission_stream.attendance_stream_hours(rows, f"{store.root}/current", f"{store.root}/_checkpoint")
 
 
@@ -540,14 +549,21 @@ def run_all_jobs(spark: SparkSession, path: str, steps: list[str] | None = None)
     return spark.createDataFrame(report, "step string, status string, row_count long, location string")
 
 
-def dispatch(spark: SparkSession, path: str, requests: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """Schedule `requests` over the stored trips; appends the new trip, shipment and lot rows as new parts."""
+def rule_workshop_capacity(spark: SparkSession, path: str) -> DataFrame:
+    """Judge every workshop stay by the stays that its workshop already has on its start day."""
+    stays = spark.read.parquet(f"{path}/maintenance.parquet").withColumnRenamed("invoice_id", "stay_id")
+    return rules.rule_workshop_capacity(stays)
+
+
+def dispatch_trips(spark: SparkSession, path: str, horizon_days: int = 7) -> DataFrame:
+    """Schedule the requested trips; appends the new trip, shipment and lot rows as new parts."""
     t = Tables(spark, path)
     store = job_store(spark, "dispatch_trips", path)
-    requests = store.write("requests", requests)
+    requests = spark.read.parquet(f"{path}/trip_request.parquet").withColumnRenamed("departs_at", "wanted_at")
     schedule = store.write("schedule", fleet.dispatch_trips(requests, t.driver, t.vehicle, t.trip, horizon_days,
                                                             checkpoint=_checkpoint))
     new = fleet.dispatch_outputs(requests, schedule, t.shipment, t.lot, checkpoint=_checkpoint)
+    batch = content_label(spark, f"{path}/trip_request.parquet", horizon_days)
     for name in ["trip", "shipment", "lot"]:
-        store.add_part(name, new[name], _batch_label(path))
+        store.add_part(name, new[name], batch)
     return schedule

@@ -133,19 +133,3 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", checkpoint=None)
     offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])[F.col("_pid")]
     local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     return ordered.withColumn(name, (offset + local).cast("long")).drop("_pid")
-
-
-# Above this many rows, ranks come from partition offsets rather than a single ordered window.
-SINGLE_TASK_RANK_ROWS = 200_000
-
-
-def rank_rows(df: DataFrame, order: list, at_most: int, name: str = "rank", checkpoint=None) -> DataFrame:
-    """`global_rank`, or one ordered window when `at_most` (a proven bound on the rows) is small.
-
-    A single ordered window sorts every row in one task, which is only right
-    for a small input; the caller passes an upper bound it has counted, and
-    above `SINGLE_TASK_RANK_ROWS` the distributed ranking is used.
-    """
-    if at_most <= SINGLE_TASK_RANK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return global_rank(df, order, name, checkpoint)

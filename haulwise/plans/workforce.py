@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwise.functions.columns import norm_contract_type, norm_lower, round_whole
@@ -140,28 +140,31 @@ def remaining_after_dismissal(tables: dict[str, DataFrame], judged: DataFrame) -
 
 # ---------------------------------------------------------------- pay
 
+def _bonus_months(year: int) -> Column:
+    """June and December of `year`, as ranges that the scan can use."""
+    return (F.col("pay_date").between(F.lit(f"{year}-06-01").cast("date"), F.lit(f"{year}-06-30").cast("date"))
+            | F.col("pay_date").between(F.lit(f"{year}-12-01").cast("date"), F.lit(f"{year}-12-31").cast("date")))
+
+
+def _raised_pay() -> Column:
+    return F.round(round_whole("amount").cast("decimal(20,0)") * F.lit(1.3).cast("decimal(2,1)"), 0).cast("long")
+
+
 def seasonal_bonus(payslip: DataFrame, year: int = 2022) -> DataFrame:
     """June and December pay of `year` raised by 30 percent; amounts past four digits are reported."""
-    rows = payslip.distinct().filter(
-        (F.year("pay_date") == year) & F.month("pay_date").isin(6, 12))
-    old = round_whole("amount")
-    raised = F.round(old.cast("decimal(20,0)") * F.lit(1.3).cast("decimal(2,1)"), 0).cast("long")
-    out = rows.select("pay_date", "contract_id", old.alias("old_amount"), raised.alias("_raised"))
+    rows = payslip.filter(_bonus_months(year)).distinct()
+    out = rows.select("pay_date", "contract_id", round_whole("amount").alias("old_amount"),
+                      _raised_pay().alias("_raised"))
     over = F.col("_raised") > 9999
     return out.select("pay_date", "contract_id", "old_amount",
                       F.when(~over, F.col("_raised")).alias("new_amount"),
                       F.when(over, "overflow").otherwise("raised").alias("status"))
 
 
-def with_bonus(payslip: DataFrame, bonus: DataFrame) -> DataFrame:
-    """The payslip table with raised amounts in place (overflowing pay unchanged)."""
-    raised = bonus.filter(F.col("status") == "raised").select("pay_date", "contract_id", "old_amount", "new_amount")
-    joined = payslip.join(raised, (payslip.pay_date == raised.pay_date) & (payslip.contract_id == raised.contract_id)
-                          & (F.round(payslip.amount, 0).cast("long") == raised.old_amount), "left")
-    return joined.select(
-        payslip.pay_date, payslip.contract_id,
-        F.coalesce(raised.new_amount.cast("decimal(8,2)"), payslip.amount).alias("amount"),
-        payslip.deductions)
+def with_bonus(payslip: DataFrame, year: int = 2022) -> DataFrame:
+    """Every payslip once, with the raised amount where `seasonal_bonus` raises it (overflowing pay unchanged)."""
+    raised = F.when(_bonus_months(year) & (_raised_pay() <= 9999), _raised_pay().cast("decimal(8,2)"))
+    return payslip.withColumn("amount", F.coalesce(raised, F.col("amount")))
 
 
 # ---------------------------------------------------------------- renewals

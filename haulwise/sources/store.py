@@ -13,6 +13,7 @@ HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -40,6 +41,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def content_label(spark: SparkSession, path: str, *settings: object) -> str:
+    """A label of one batch: the names, sizes and times of the table's files at `path`, and the job's settings.
+
+    The same files give the same label, and new or changed files another one.
+    """
+    fs, jpath = _fs(spark, path)
+    found, files = fs.listFiles(jpath, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr((sorted(files), settings)).encode()).hexdigest()[:16]
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when Spark finished writing the folder (it holds `_SUCCESS`)."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -116,6 +135,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def has_parts(self, table: str) -> bool:
+        """True when any part of `table` is committed."""
+        base = f"{self.root}/{table}"
+        return any(_label(n) is not None and committed(self.spark, f"{base}/{n}") for n in list_dirs(self.spark, base))
+
     def has_part(self, table: str, batch: str) -> bool:
         """True when `batch` already has a committed part of `table`."""
         base = f"{self.root}/{table}"

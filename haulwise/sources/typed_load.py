@@ -30,7 +30,7 @@ def typed_attendance(raw: DataFrame) -> DataFrame:
     return parsed.select("work_date", "employee_id", "clock_in", "clock_out", "received_at", status.alias("status"))
 
 
-_NUMBER = r"^-?[0-9]*(\.[0-9]+)?$"
+_NUMBER = r"^-?[0-9]*(\.[0-9]+)?\z"
 _LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
@@ -45,8 +45,8 @@ def whole_number(text: Column) -> Column:
     """
     reads = text.rlike(_NUMBER) & text.rlike("[0-9]")
     sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    whole = F.concat(F.lit("0"), F.regexp_extract(text, r"^-?([0-9]*)", 1)).try_cast("decimal(38,0)")
-    bump = (F.regexp_extract(text, r"\.([5-9])[0-9]*$", 1) != F.lit("")).cast("int")
+    whole = F.concat(F.lit("0"), F.regexp_extract(text, r"^-?([0-9]*)", 1)).try_cast("decimal(30,0)")
+    bump = (F.regexp_extract(text, r"\.([5-9])[0-9]*\z", 1) != F.lit("")).cast("int")
     return F.when(reads, ((whole + bump) * sign).try_cast("long"))
 
 

@@ -29,14 +29,3 @@ def test_group_cutoffs_mark_the_first_rows_of_each_group(spark):
     for g, cap in [("A", 0), ("B", 3), ("C", 500), ("D", 1)]:
         want |= set(sorted(e for gg, e in rows if gg == g)[:cap])
     assert inside == want
-
-
-def test_rank_rows_gives_the_same_ranks_on_both_paths(spark):
-    from haulwise.operators.ranking import SINGLE_TASK_RANK_ROWS, rank_rows
-
-    rows = [(i % 13, f"k{i:04d}") for i in range(500)]
-    df = spark.createDataFrame(rows, "a int, k string").repartition(5)
-    order = [F.col("a").desc(), "k"]
-    small = {r.k: r.rank for r in rank_rows(df, order, len(rows)).collect()}
-    large = {r.k: r.rank for r in rank_rows(df, order, SINGLE_TASK_RANK_ROWS + 1).collect()}
-    assert small == large and sorted(small.values()) == list(range(1, 501))
