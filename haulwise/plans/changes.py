@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulwise.functions.columns import capitalized, norm_contract_type
 from haulwise.plans.current import LOT_COLS, latest_per_key
+from haulwise.plans.integrity import missing_parents
 from haulwise.schema import CONTRACT_TYPES, LICENCES, MAKES, PRIMARY_KEYS, REFERENCES, ROLES, VEHICLE_CLASSES
 from haulwise.sources.store import TableStore
 
@@ -118,34 +119,29 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame,
     """Remove the rows of `table` whose primary key is in `keys`, and every descendant row.
 
     Deletion follows the declared references from parent to child in
-    dependency order: a child row goes when its reference matches a key that
-    its parent table lost (held by removed rows and by no remaining row).
+    dependency order: a child row goes when its reference matches no remaining
+    row of the parent table, so children that had no parent before go as well.
     Returns only the tables that can lose rows, with their remaining rows;
     every other table is unchanged.
 
-    Every reference points at a parent's primary key, so only the lost key set
-    of each table moves down the cascade. Each set is materialized once
-    (`checkpoint`, by default the session's checkpoint folder), so each
-    remaining table is one join against its parents' lost keys, not a chain.
+    Only keys move down the cascade. Each set of them is materialized once
+    (`checkpoint`, by default the session's checkpoint folder), so a remaining
+    table is one anti join per reference, not a chain.
     """
     cut = checkpoint or (lambda d: d.checkpoint(eager=True))
-    lost = {table: cut(keys.select(*PRIMARY_KEYS[table]).distinct())}
-    remaining = {table: tables[table].join(lost[table], PRIMARY_KEYS[table], "left_anti")}
+    key = PRIMARY_KEYS[table]
+    remaining = {table: tables[table].join(keys.select(*key).distinct(), key, "left_anti")}
+    held = {table: cut(remaining[table].select(*key).distinct())}
     for child in _descendants(table):
-        refs = [r for r in REFERENCES if r.child == child and r.parent in lost]
+        refs = [r for r in REFERENCES if r.child == child and r.parent in held]
         if not refs or child not in tables:
             continue
-        rows, gone = tables[child], F.lit(False)
-        for i, ref in enumerate(refs):
-            parent_keys = lost[ref.parent].select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)])
-            rows = rows.join(parent_keys.withColumn(f"_lost{i}", F.lit(True)), ref.child_cols, "left")
-            gone = gone | F.col(f"_lost{i}").isNotNull()
-        flagged = rows.withColumn("_gone", gone).drop(*[f"_lost{i}" for i in range(len(refs))])
-        pk = PRIMARY_KEYS[child]
+        rows = tables[child]
+        for ref in refs:
+            rows = rows.join(cut(missing_parents(tables[child], ref, held[ref.parent])), ref.child_cols, "left_anti")
+        remaining[child] = rows.select(*tables[child].columns)
         if any(r.parent == child for r in REFERENCES):
-            per_key = flagged.groupBy(*pk).agg(F.bool_or("_gone").alias("_g"), F.bool_or(~F.col("_gone")).alias("_k"))
-            lost[child] = cut(per_key.filter(F.col("_g") & ~F.col("_k")).select(*pk))
-        remaining[child] = flagged.filter(~F.col("_gone")).drop("_gone")
+            held[child] = cut(rows.select(*PRIMARY_KEYS[child]).distinct())
     return remaining
 
 

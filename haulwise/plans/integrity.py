@@ -37,6 +37,7 @@ from haulwise.schema import (
     UNIQUE_COLUMNS,
     VEHICLE_CLASSES,
     WIDTH_TABLES,
+    Reference,
 )
 
 ROW_RULE_KINDS = ["required", "width", "pattern", "domain", "class_payload", "contract_term", "date_floor"]
@@ -170,11 +171,19 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([unique_violations(t, tables[t], c) for t, c in UNIQUE_COLUMNS if t in tables]).distinct()
 
 
-def foreign_key_violations(child: DataFrame, ref, parent: DataFrame) -> DataFrame:
-    """Child rows whose reference matches no parent row; a null reference part passes."""
+def missing_parents(child: DataFrame, ref: Reference, parent: DataFrame) -> DataFrame:
+    """The distinct references in `child` that match no row of `parent`; references with a null part pass.
+
+    A key that many child rows hold is reduced to one row before the tables meet.
+    """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.child_cols])
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)]).distinct()
-    return (child.filter(present).join(keys, ref.child_cols, "left_anti")
+    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)])
+    return child.filter(present).select(*ref.child_cols).distinct().join(keys, ref.child_cols, "left_anti")
+
+
+def foreign_key_violations(child: DataFrame, ref: Reference, parent: DataFrame) -> DataFrame:
+    """Child rows whose reference matches no parent row; a null reference part passes."""
+    return (child.join(missing_parents(child, ref, parent), ref.child_cols, "left_semi")
             .select(F.lit(ref.child).alias("tbl"), row_key(ref.child).alias("row_key"),
                     F.lit(ref.rule).alias("rule")).distinct())
 
