@@ -143,6 +143,21 @@ def goods_by_supplier(spark: SparkSession, path: str) -> DataFrame:
     return reports.goods_by_supplier(current.current_lots(t.lot), t.shipment, t.trip)
 
 
+def trip_maintenance_due(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return reports.trip_maintenance_due(t.vehicle, t.driver, t.trip, t.maintenance)
+
+
+def trips_during_stays(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return reports.trips_during_stays(t.trip, t.driver, t.maintenance)
+
+
+def monthly_statement(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return reports.monthly_statement(t.trip, t.shipment, trip_loads(spark, path), t.payslip, t.maintenance)
+
+
 # ---------------------------------------------------------------- integrity
 
 def _all_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -344,6 +359,11 @@ def admit_shipments(spark: SparkSession, path: str) -> DataFrame:
     return _admit_write(spark, "admit_shipments", path, "shipment", judged, judged.columns)
 
 
+def admit_consignees(spark: SparkSession, path: str) -> DataFrame:
+    judged = admission.admit_consignees(Tables(spark, path).consignee)
+    return _admit_write(spark, "admit_consignees", path, "consignee", judged, judged.columns)
+
+
 def admit_drivers(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     judged = admission.admit_drivers(t.driver, t.employee, t.vehicle, checkpoint=lambda d: d.checkpoint())

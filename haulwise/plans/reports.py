@@ -9,7 +9,9 @@ by row into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwise.functions.columns import (
@@ -204,6 +206,62 @@ def vehicle_utilisation(vehicle: DataFrame, driver: DataFrame, trip: DataFrame)
                                for c in ["drivers", "trips", "km", "active_days"]]))
 
 
+def last_stays(maintenance: DataFrame) -> DataFrame:
+    """Per plate, the last day of its latest workshop stay; stays that end before they start don't count."""
+    return (maintenance.filter(F.col("end_date") >= F.col("start_date"))
+            .groupBy("plate").agg(F.max("end_date").alias("last_stay_end")))
+
+
+def trip_maintenance_due(vehicle: DataFrame, driver: DataFrame, trip: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Per vehicle: trips and distance on days after its last workshop stay, or all of them without a stay."""
+    holders = driver.select("plate", F.col("employee_id").alias("driver_id")).distinct()
+    daily = (trip.groupBy("driver_id", F.to_date("departs_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.sum("km").alias("km")))
+    stays = last_stays(maintenance)
+    usage = (daily.join(holders, "driver_id").join(stays, "plate", "left")
+             .filter(F.col("last_stay_end").isNull() | (F.col("day") > F.col("last_stay_end")))
+             .groupBy("plate").agg(F.sum("trips").alias("trips"), F.sum("km").alias("km")))
+    return (vehicle.select("plate").distinct().join(stays, "plate", "left").join(usage, "plate", "left")
+            .select("plate", "last_stay_end", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["trips", "km"]]))
+
+
+def trips_during_stays(trip: DataFrame, driver: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Trips and workshop stays of the driver's vehicle that share days, and how many days they share."""
+    holders = driver.select("plate", F.col("employee_id").alias("driver_id")).distinct()
+    trips = trip.select(*TRIP_KEY, F.to_date("departs_at").alias("first_day"),
+                        F.to_date(F.timestamp_add("HOUR", F.col("hours"), F.col("departs_at"))).alias("last_day"))
+    stays = (maintenance.filter(F.col("end_date") >= F.col("start_date"))
+             .select("invoice_id", "plate", "start_date", "end_date").distinct())
+    shared = F.datediff(F.least("last_day", "end_date"), F.greatest("first_day", "start_date")) + 1
+    meet = (F.col("first_day") <= F.col("end_date")) & (F.col("last_day") >= F.col("start_date"))
+    return (trips.join(holders, "driver_id").join(stays, "plate").filter(meet)
+            .select(*TRIP_KEY, "invoice_id", "plate", shared.cast("long").alias("clash_days")))
+
+
+def monthly_statement(trip: DataFrame, shipment: DataFrame, loads: DataFrame, payslip: DataFrame,
+                      maintenance: DataFrame) -> DataFrame:
+    """Per month: trips, distance, shipments and weight by departure, pay by pay date, workshop costs by start.
+
+    `loads` is the result of `trip_loads`. Each source is reduced to its months
+    before they are put together.
+    """
+    def monthly(rows: DataFrame, day: str, **figures: Column) -> DataFrame:
+        return rows.groupBy(month_start(day).alias("month")).agg(*[v.alias(k) for k, v in figures.items()])
+
+    known = shipment.distinct().join(trip.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    parts = [
+        monthly(trip, "departs_at", trips=F.count(F.lit(1)), km=F.sum("km")),
+        monthly(known, "departs_at", shipments=F.count(F.lit(1))),
+        monthly(loads, "departs_at", weight=F.sum("total_weight")),
+        monthly(payslip.distinct(), "pay_date", pay=F.sum("amount")),
+        monthly(maintenance.distinct(), "start_date", upkeep=F.sum("cost")),
+    ]
+    months = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("month")
+    types = {"trips": "long", "km": "long", "shipments": "long", "weight": "long", "pay": "decimal(20,2)",
+             "upkeep": "long"}
+    return months.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in types.items()])
+
+
 def trip_estimates(trip: DataFrame) -> DataFrame:
     """Stops and hours estimated from distance, against what was planned."""
     est_stops = F.floor(F.col("km") / 300).cast("long")

@@ -54,9 +54,14 @@ SCHEMAS: dict[str, StructType] = {
         ("tracking_id", S), ("departs_at", TS), ("driver_id", S), ("delivers_at", TS), ("consignee_id", S),
     ),
     "lot": _schema(("waybill", S), ("tracking_id", S), ("weight", S), ("goods", S), ("received_at", TS)),
+    "maintenance": _schema(
+        ("invoice_id", S), ("plate", S), ("workshop_id", S), ("cost", DecimalType(4, 0)), ("start_date", D),
+        ("end_date", D),
+    ),
+    "consignee": _schema(("consignee_id", S), ("name", S), ("city", S), ("email", S)),
 }
 
-# Tables in dependency order: every parent comes before its children.
+# Tables under the integrity checks, in dependency order: every parent comes before its children.
 TABLE_ORDER = [
     "office", "employee", "vehicle", "contract", "payslip", "clerk", "driver",
     "absence", "attendance", "trip", "shipment", "lot",
@@ -75,6 +80,8 @@ PRIMARY_KEYS: dict[str, list[str]] = {
     "trip": ["departs_at", "driver_id"],
     "shipment": ["tracking_id"],
     "lot": ["waybill"],
+    "maintenance": ["invoice_id"],
+    "consignee": ["consignee_id"],
 }
 
 # Columns that may be null (or empty); every other column is required.
@@ -100,6 +107,9 @@ TEXT_WIDTHS: dict[str, int] = {
     "supplier_id": 11, "consignee_id": 11,
 }
 
+# Widths of the receiving companies' text, in the order in which they are judged.
+CONSIGNEE_WIDTHS = {"consignee_id": 11, "name": 30, "city": 20, "email": 30}
+
 # Tables whose text widths are checked (the clock and office tables hold no bounded text of their own).
 WIDTH_TABLES = [
     "employee", "contract", "payslip", "clerk", "vehicle", "driver", "absence", "trip", "shipment", "lot",
@@ -117,6 +127,8 @@ PLATE = r"[A-Z]{2}[0-9]{3}[A-Z]{2}"
 CONTRACT_CODE = r"[A-Z]{3}[0-9]{7}"
 LICENCE_NUMBER = r"[A-Z]{2}[0-9]{7}[A-Z]"
 WAYBILL = r"[A-Z]{4}[0-9]{6}"
+# An e-mail starts with a word character and has an '@' before another one.
+EMAIL_START = r"(?s)\A[A-Za-z0-9_].*@[A-Za-z0-9_]"
 
 PATTERNS: dict[tuple[str, str], str] = {
     ("employee", "employee_id"): TAX_CODE,
