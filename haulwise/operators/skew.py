@@ -21,16 +21,16 @@ def join_spread(rows: DataFrame, per_key: DataFrame, key: list[str], count: str,
 
     `count` is used for the split and is not returned. `per_key` is read three
     times, so pass a stored or cheap table. Rows of a hot key are dealt over
-    `copies` tasks by the hash of `spread_by`. The hot keys are sent to every
-    task, which is safe because there can be at most `HOT_SHARE` of them.
+    `copies` tasks by the hash of `spread_by`. Hot keys are recognised by their
+    hashes, of which there are at most `HOT_SHARE`; another key with the same
+    hash is dealt out as well, which changes no result.
     """
-    total = per_key.agg(F.sum(count).alias("_total"))
-    hot = (per_key.select(*key, count).crossJoin(F.broadcast(total))
-           .filter(F.col(count) * HOT_SHARE > F.col("_total")).select(*key).withColumn("_hot", F.lit(copies)))
-    last = F.coalesce(F.col("_hot"), F.lit(1)) - 1
-    left = (rows.join(F.broadcast(hot), key, "left")
-            .withColumn("_salt", F.when(F.col("_hot").isNull(), F.lit(0))
-                        .otherwise(F.pmod(F.xxhash64(spread_by), F.lit(copies)).cast("int"))).drop("_hot"))
-    right = (per_key.drop(count).join(F.broadcast(hot), key, "left")
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), last))).drop("_hot"))
+    total = per_key.agg(F.sum(count)).first()[0] or 0
+    key_hash = F.xxhash64(*key)
+    hashes = [r[0] for r in per_key.filter(F.col(count) * HOT_SHARE > total).select(key_hash).distinct().collect()]
+    if not hashes:
+        return rows.join(per_key.drop(count), key, how)
+    hot = key_hash.isin(hashes)
+    left = rows.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(spread_by), F.lit(copies)).cast("int")).otherwise(0))
+    right = per_key.drop(count).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, copies - 1).otherwise(0))))
     return left.join(right, [*key, "_salt"], how).drop("_salt")
