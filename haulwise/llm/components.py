@@ -14,27 +14,28 @@ from haulwise.llm.workspace import Workspace
 from haulwise.operators.skew import join_spread
 
 
-def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("low"), F.count(F.lit(1)).alias("degree"))
-
-
 def _oriented(links: DataFrame) -> DataFrame:
     """Distinct links from the larger to the smaller node."""
     return (links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
             .distinct())
 
 
-def large_star(links: DataFrame, work: Workspace) -> DataFrame:
-    """Link every larger neighbour of each node to the node's smallest neighbour (or the node itself)."""
+def _lowest(links: DataFrame) -> DataFrame:
+    """Per node: the smallest of itself and its neighbours, and how many neighbours it has."""
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    return (both.groupBy("node").agg(F.min("other").alias("low"), F.count(F.lit(1)).alias("degree"))
+            .withColumn("low", F.least("low", "node")))
+
+
+def large_star(links: DataFrame, low: DataFrame) -> DataFrame:
+    """Link every larger neighbour of each node to the smallest of the node and its neighbours."""
     both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    low = work.store(_smallest(both).withColumn("low", F.least("low", "node")), "low")
     joined = join_spread(both, low, ["node"], "degree", "other").filter("other > node")
     return _oriented(joined.select(F.col("other").alias("a"), F.col("low").alias("b")))
 
 
-def small_star(links: DataFrame, work: Workspace) -> DataFrame:
+def small_star(links: DataFrame, low: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    low = work.store(_smallest(links), "low")
     joined = join_spread(links, low, ["node"], "degree", "other")
     return _oriented(joined.select(F.col("other").alias("a"), F.col("low").alias("b")).unionByName(
         low.select(F.col("node").alias("a"), F.col("low").alias("b"))))
@@ -44,10 +45,13 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Columns `node`, `component`: the smallest node reachable over links (a, b), for every linked node but it.
 
     Nodes must not be null. A component's smallest node has no row of its own.
+    The steps end when every node with a smaller neighbour has no other
+    neighbour: then each component is one star around its smallest node.
     """
-    stars = work.store(_oriented(links), "links")
+    links, step, following = work.store(_oriented(links), "links"), large_star, small_star
     while True:
-        inner = stars.join(stars.select(F.col("other").alias("node")).distinct(), "node", "left_semi")
-        if inner.isEmpty():  # every link ends at a node without a smaller neighbour: each component is one star
-            return stars.select("node", F.col("other").alias("component"))
-        stars = work.store(small_star(work.store(large_star(stars, work), "links"), work), "links")
+        low = work.store(_lowest(links), "low")
+        if low.filter("low < node and degree > 1").isEmpty():
+            return low.filter("low < node").select("node", F.col("low").alias("component"))
+        links = work.store(step(links, low), "links")
+        step, following = following, step
