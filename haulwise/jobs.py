@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.plans import admission, current, estimates, fleet, integrity, reports, rules, workforce
+from haulwise.plans import admission, current, estimates, fleet, integrity, reports, rules, staffing, workforce
 from haulwise.plans import changes as changes_plan
 from haulwise.schema import PRIMARY_KEYS, SCHEMAS, TABLE_ORDER
 from haulwise.session import output_root
@@ -440,6 +440,28 @@ def renew_contracts(spark: SparkSession, path: str, as_of: str = "2023-01-01") -
     return renewals
 
 
+def onboard_hires(spark: SparkSession, path: str, since: str = "2020-01-01") -> DataFrame:
+    """Judge clerks hired on or after `since` beside all others; writes the staff in place and the refused hires."""
+    t = Tables(spark, path)
+    store = job_store(spark, "onboard_hires", path)
+    clerks = staffing.with_hire_date(t.clerk, t.contract)
+    new = F.coalesce(F.col("hire_date") >= F.lit(since).cast("date"), F.lit(False))
+    stored = clerks.filter(~new)
+    judged = store.write("hires", staffing.judge_hires(clerks.filter(new), stored, t.employee, t.office, _checkpoint))
+    store.write("clerk", stored.unionByName(judged.filter("accepted").select(*clerks.columns)).select(*t.clerk.columns))
+    store.write("clerk_quarantine", judged.filter("not accepted"))
+    return judged.select("employee_id", "hire_date", "office_id", "role", "accepted", "reason")
+
+
+def reassign_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """Give drivers who may not drive their vehicle a free one; writes the updated driver table."""
+    t = Tables(spark, path)
+    store = job_store(spark, "reassign_vehicles", path)
+    changes = store.write("changes", staffing.reassign_vehicles(t.driver, t.vehicle, _checkpoint))
+    store.write("driver", staffing.with_new_plates(t.driver, changes))
+    return changes
+
+
 def normalize_vocabularies(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite vocabulary columns to canonical spelling; writes each updated table."""
     t = Tables(spark, path)
