@@ -218,6 +218,46 @@ def test_licences_match_within_documents(spark):
         (r.doc_id, r.licence, r.unit) for r in found if r.doc_id == 1 and r.unit == "block"}
 
 
+BSD_3 = """Copyright (c) 2019, The Example Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_licence_texts_match_in_their_published_layout(spark):
+    """The documents around the licence texts are invented."""
+    clauses = BSD_3.split("\n\n")
+    bsd_2 = "\n\n".join(clauses[:4] + clauses[5:])
+    rows = [(1, BSD_3), (2, bsd_2), (3, f"Some notes\n\n\n{BSD_3}\n\nMore notes\n\n{bsd_2}\n"), (4, BSD_3.replace("\n\n", "\n")),
+            (5, "A title\n\nReleased under the MIT License.\n\nThe end"), (6, "\n\n".join(clauses[:3]))]
+    found = licences.licence_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence, r.unit, r.place) for r in found) == [
+        (1, "BSD-3-Clause", "block", 1), (2, "BSD-2-Clause", "block", 1), (3, "BSD-2-Clause", "block", 9),
+        (3, "BSD-3-Clause", "block", 2), (4, "BSD-3-Clause", "block", 0), (5, "MIT notice", "line", 1 + 1)]
+
+
 def test_empty_tables_give_empty_results(empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     labels = empty.select("doc_id", F.lit(1).alias("toxic"))
