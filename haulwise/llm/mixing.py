@@ -23,8 +23,9 @@ LEVELS = ["domain", "lang", "source"]
 DOMAINS = {"src0": "crawl"}
 OTHER_DOMAIN = "curated"
 # Share of the budget per node; siblings that aren't listed share the rest by their size.
-TARGETS = {("crawl",): 0.25, ("curated",): 0.75, ("curated", "en"): 0.5, ("curated", "de"): 0.2,
-           ("curated", "fr"): 0.2, ("curated", "es"): 0.1}
+# The listed languages leave a twentieth to all others, and to documents of unknown language.
+TARGETS = {("crawl",): 0.25, ("curated",): 0.75, ("curated", "en"): 0.475, ("curated", "de"): 0.19,
+           ("curated", "fr"): 0.19, ("curated", "es"): 0.095}
 # A source's order is cut into 2 ** SLICE_BITS slices to find the end of its prefix.
 SLICE_BITS = 12
 

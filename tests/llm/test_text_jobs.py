@@ -209,6 +209,16 @@ def test_mixture_meets_targets_and_passes_shortages_on(spark):
     assert short["curated"] == size and abs(short["crawl"] - (0.9 * total - size)) <= 14
 
 
+def test_mixture_keeps_unlisted_and_unknown_languages(spark):
+    langs = ["en", "de", "fr", "es", "it", None]
+    rows = [(i, "word " * 9, langs[i % 6], f"src{i // 6 % 4}") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = mixing.mix(docs).filter("domain = 'curated'").groupBy("_row.lang").agg(F.sum("tokens")).collect()
+    shares = {r[0]: r[1] / sum(x[1] for x in found) for r in found}
+    assert shares.keys() == set(langs)
+    assert abs(shares["it"] - 0.025) < 0.01 and abs(shares[None] - 0.025) < 0.01
+
+
 def test_licences_match_within_documents(spark):
     mit = licences.TEMPLATES["MIT"]
     rows = [(1, "some text\nReleased under the MIT license\nmore"), (2, "The MIT spirit of release notes."), (3, None), (4, ""),
