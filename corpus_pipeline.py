@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulwise.llm import exact_dedup, jobs, mixing, near_dedup, packing, toxicity
 from haulwise.llm.workspace import Workspace
 
-# Target share of the crawl, and tokens to keep of the corpus: enough to correct its mixture, little to lose.
+# Target share of the crawl, and how often a document may be used to reach it.
 CRAWL_SHARE = {("crawl",): 0.3}
-TOKENS_KEPT = 0.95
+EPOCHS = 4
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +36,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the target proportions, none of them repeated."""
-    return mixing.mix(docs, CRAWL_SHARE, share=TOKENS_KEPT, epochs=1).select("_row.*")
+    """All documents, those of the part that is short of its target repeated up to EPOCHS times."""
+    return mixing.mix(docs, CRAWL_SHARE, share=None, epochs=EPOCHS).select("_row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -75,16 +75,34 @@ def _filled(nodes: DataFrame, path: list[str]) -> DataFrame:
         F.coalesce(F.col("share") * rate, F.lit(0.0)))).drop("rate", "full")
 
 
-def leaf_budgets(leaves: DataFrame, targets: dict[tuple[str, ...], float], epochs: int, share: float,
+def _least_whole(nodes: DataFrame, epochs: int) -> DataFrame:
+    """The least budget (`given`) that meets the domains' shares and leaves none of them short of its own tokens.
+
+    A domain that would need more than `epochs` passes counts with so many, and
+    the others get no more for it.
+    """
+    domains = nodes.groupBy("domain").agg(F.sum("tokens").alias("tokens"), F.first("share1").alias("share"))
+    whole = domains.agg(F.max(F.try_divide("tokens", "share")).alias("whole"))
+    return domains.crossJoin(F.broadcast(whole)).agg(
+        F.sum(F.least(F.col("tokens") * F.lit(float(epochs)), F.col("share") * F.col("whole"))).alias("given"))
+
+
+def leaf_budgets(leaves: DataFrame, targets: dict[tuple[str, ...], float], epochs: int, share: float | None,
                  work: Workspace) -> DataFrame:
-    """`leaves` (LEVELS, tokens) with the token budget of each; the whole budget is `share` of all tokens."""
+    """`leaves` (LEVELS, tokens) with the token budget of each; the whole budget is `share` of all tokens.
+
+    Without `share` it is the least that uses every domain whole.
+    """
     nodes = leaves
     for depth in range(1, len(LEVELS) + 1):
         path = LEVELS[:depth]
         level = _shares(leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")), path, targets)
         nodes = nodes.join(level.select(*path, F.col("share").alias(f"share{depth}")), path)
     nodes = work.store(nodes, "leaves")
-    above = nodes.agg((F.sum("tokens") * F.lit(float(min(share, epochs)))).alias("given"))
+    if share is None:
+        above = _least_whole(nodes, epochs)
+    else:
+        above = nodes.agg((F.sum("tokens") * F.lit(float(min(share, epochs)))).alias("given"))
     for depth in range(1, len(LEVELS) + 1):
         path = LEVELS[:depth]
         level = nodes.groupBy(*path).agg((F.sum("tokens") * F.lit(float(epochs))).alias("room"),
@@ -102,13 +120,16 @@ def _prepared(docs: DataFrame, seed: int) -> DataFrame:
                        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("place"))
 
 
-def mix(docs: DataFrame, targets: dict[tuple[str, ...], float] = TARGETS, share: float = 1.0,
+def mix(docs: DataFrame, targets: dict[tuple[str, ...], float] = TARGETS, share: float | None = 1.0,
         epochs: int = 4, seed: int = 11) -> DataFrame:
     """The chosen rows of `docs` in `_row`, once per epoch, with LEVELS, `tokens` and `epoch` (from 1).
 
     `docs` has doc_id, text, lang and source. Tokens are words between white
     space. A null language or source is a node of its own, and a null text has
     no tokens. The document in which a source's budget ends is taken whole.
+    `share` is the budget as a part of all tokens; with None it is the least
+    that meets the domains' targets by repeating short domains, up to `epochs`
+    times, instead of cutting the others.
     Sources without any token are left out.
     """
     work = Workspace(docs.sparkSession, "mixing")

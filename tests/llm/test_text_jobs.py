@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from haulwise.llm import (
     exact_dedup,
     licences,
@@ -209,6 +210,17 @@ def test_mixture_meets_targets_and_passes_shortages_on(spark):
     assert short["curated"] == size and abs(short["crawl"] - (0.9 * total - size)) <= 14
 
 
+@pytest.mark.parametrize(("crawl", "passes", "reached"), [(500, (1, 7 / 3), 0.3), (200, (12 / 7, 1), 0.3), (50, (4, 1), 4 / 23)])
+def test_training_mixture_repeats_short_parts_and_drops_nothing(spark, crawl, passes, reached):
+    rows = [(i, "word " * 10, "en", "src0" if i < crawl else f"src{1 + i % 2}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert set(found) == set(range(1000))
+    of_crawl = sum(i < crawl for i in found)
+    assert abs(of_crawl - passes[0] * crawl) <= 2 and abs(len(found) - of_crawl - passes[1] * (1000 - crawl)) <= 2
+    assert abs(of_crawl / len(found) - reached) < 0.005
+
+
 def test_mixture_keeps_unlisted_and_unknown_languages(spark):
     langs = ["en", "de", "fr", "es", "it", None]
     rows = [(i, "word " * 9, langs[i % 6], f"src{i // 6 % 4}") for i in range(2400)]
