@@ -120,7 +120,8 @@ def pack(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = SIZES) -> Dat
     """One row per piece of a document in a sequence.
 
     `docs` has `doc_id` and `text`; other columns are ignored. A document is its
-    token ids and one end id; a null text counts as empty. `ids` holds the
+    token ids and one end id; a null text counts as empty. The name of an added
+    token in a text gives that token, as the tokenizer does by default. `ids` holds the
     piece's ids as little-endian unsigned 32-bit numbers, `start` its place in
     the document, `offset` its place in the sequence. Repeated rows and rows
     without a doc_id are packed like all others. `tokenizer` is a path that all
@@ -129,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = SIZES) -> Dat
     sizes = tuple(sorted(sizes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, steps = word_bpe(tokenizer), Packer(sizes), Steps(STEP_TOKENS)
+        encoder, packer, steps = word_bpe(tokenizer, added=True), Packer(sizes), Steps(STEP_TOKENS)
         task = TaskContext.get().partitionId() << 40
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         known = sequence = step = 0

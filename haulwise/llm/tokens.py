@@ -4,7 +4,8 @@ The tokenizer lower-cases a text, splits it into words and encodes each word on
 its own, so the ids of a word can be kept. Texts of Latin letters are split
 here in numpy by the tokenizer's own rule: the endings 's 't 're 've 'm 'll 'd,
 runs of letters, single digits, and runs of anything else but white space.
-A text with any other letter goes through the tokenizer whole.
+A text with any other letter, or with an added token that is to be recognised,
+goes through the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -49,14 +50,19 @@ def _starts(code: np.ndarray) -> np.ndarray:
 
 
 class WordBpe:
-    """Ids of a `tokenizers` file whose words are lower-cased and encoded apart from each other."""
+    """Ids of a `tokenizers` file whose words are lower-cased and encoded apart from each other.
 
-    def __init__(self, file: str):
+    The name of an added token such as <|endoftext|> in a text is ordinary text,
+    or with `added` that token, which is the tokenizer's own default.
+    """
+
+    def __init__(self, file: str, added: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(file)
-        self.whole.encode_special_tokens = True
+        self.whole.encode_special_tokens = not added
+        self.added = [t.content for t in self.whole.get_added_tokens_decoder().values()] if added else []
         suffix = self.whole.model.end_of_word_suffix
         self.ends_word = np.zeros(self.whole.get_vocab_size() + 1, bool)
         for token, number in self.whole.get_vocab().items():
@@ -120,7 +126,7 @@ class WordBpe:
         plain: list[int] = []
         size = 0
         for row, text in enumerate(texts):
-            if not text.isascii() and _OTHER.search(text):
+            if (not text.isascii() and _OTHER.search(text)) or any(token in text for token in self.added):
                 out[row] = np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
             else:
                 plain.append(row)
@@ -134,6 +140,6 @@ class WordBpe:
 
 
 @lru_cache(maxsize=2)
-def word_bpe(file: str) -> WordBpe:
+def word_bpe(file: str, added: bool = False) -> WordBpe:
     """The encoder of a tokenizer file, loaded once per Python worker."""
-    return WordBpe(file)
+    return WordBpe(file, added)

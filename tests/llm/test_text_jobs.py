@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from haulwise.llm import (
@@ -38,7 +39,8 @@ def texts() -> list[tuple[int, str | None]]:
     """Invented texts: near copies of two originals, exact copies, shared lines, empty and very long ones."""
     rng = random.Random(4)
     originals = [words(rng, 60), words(rng, 200)]
-    rows: list[str | None] = [None, "", "  \n\t", "One", "one", "two words", "é ß 日本 don't <|endoftext|>"]
+    rows: list[str | None] = [None, "", "  \n\t", "One", "one", "two words", "é ß 日本 don't <|endoftext|>",
+                              "Plain <|startoftext|>text<|endoftext|> ends", "<|ENDOFTEXT|>"]
     for original in originals:
         for edits in (0, 0, 1, 1, 2, 2, 3, 4, 5, 8):
             copy = list(original)
@@ -113,7 +115,7 @@ def test_repeated_lines_stay_in_the_last_document(docs, texts):
 
 def test_packed_pieces_rebuild_every_document(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    plain = WordBpe(file)
+    plain = Tokenizer.from_file(file)
     pieces = packing.pack(docs, file).collect()
     own, windows = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -121,7 +123,7 @@ def test_packed_pieces_rebuild_every_document(docs, texts):
         windows[p.sequence_id].append(p)
     for i, t in texts:
         ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in sorted(own[i], key=lambda p: p.start)])
-        assert ids.tolist() == [*plain.whole.encode(t or "", add_special_tokens=False).ids, packing.END_ID]
+        assert ids.tolist() == [*plain.encode(t or "", add_special_tokens=False).ids, packing.END_ID]
     for window in windows.values():
         ends = [0]
         for p in sorted(window, key=lambda p: p.offset):
