@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwise.llm import (
+    best_fit,
     exact_dedup,
     licences,
     line_dedup,
@@ -20,8 +21,9 @@ from haulwise.llm import (
     warc,
 )
 
-# The tokenizer's file in the folder named by TOKENIZER_DIR.
+# Tokenizer files in the folder named by TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and texts found in documents."""
     return licences.licence_matches(table(spark, folder, "documents"))
+
+
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in the fewest sequences that best fit finds."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    return best_fit.packed_places(table(spark, folder, "documents"), tokenizer)
