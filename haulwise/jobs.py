@@ -9,12 +9,14 @@ rows read back from what they wrote.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.plans import admission, current, estimates, fleet, integrity, reports, rules, staffing, workforce
+from haulwise.plans import admission, current, estimates, fleet, integrity, population, reports, rules, staffing, workforce
 from haulwise.plans import changes as changes_plan
+from haulwise.plans import requests as requests_plan
 from haulwise.schema import PRIMARY_KEYS, SCHEMAS, TABLE_ORDER
 from haulwise.session import output_root
 from haulwise.sources.store import TableStore, content_label, is_folder
@@ -213,6 +215,26 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
     return violations
 
 
+def populate_company(spark: SparkSession, path: str) -> DataFrame:
+    """Load every table under its declared constraints, parents first.
+
+    Writes the stored tables and, for each, a quarantine of refused rows with their reasons.
+    Returns for every key whether it is stored, and why not.
+    """
+    tables = _all_tables(spark, path)
+    tables["attendance"] = current.current_attendance(tables["attendance"])
+    tables["lot"] = current.current_lots(tables["lot"])
+    store = job_store(spark, "populate_company", path)
+    stored: dict[str, DataFrame] = {}
+    reports_by_table = []
+    for name in TABLE_ORDER:
+        judged = store.write(f"{name}_judged", population.judge_table(name, tables[name], stored, _checkpoint))
+        stored[name] = store.write(name, judged.filter("reason is null").drop("reason"))
+        store.write(f"{name}_quarantine", judged.filter("reason is not null"))
+        reports_by_table.append(population.key_report(name, judged))
+    return reduce(DataFrame.unionByName, reports_by_table)
+
+
 # ---------------------------------------------------------------- typed loads and current rows
 
 def load_attendance(spark: SparkSession, path: str) -> DataFrame:
@@ -462,6 +484,18 @@ def reassign_vehicles(spark: SparkSession, path: str) -> DataFrame:
     return changes
 
 
+def staff_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Work through the requests for named people; writes the tables as they are afterwards."""
+    names = [t for t in TABLE_ORDER if t not in ("office", "vehicle")]
+    tables = Tables(spark, path).as_dict(names)
+    requests = spark.read.parquet(f"{path}/staff_request.parquet")
+    store = job_store(spark, "staff_requests", path)
+    judged = store.write("requests", requests_plan.staff_requests(
+        requests, tables["employee"], tables["clerk"], tables["contract"], _checkpoint))
+    _write_tables(store, requests_plan.after_requests(tables, judged, _checkpoint))
+    return judged.select("request_id", "action", "employee_id", "status")
+
+
 def normalize_vocabularies(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite vocabulary columns to canonical spelling; writes each updated table."""
     t = Tables(spark, path)

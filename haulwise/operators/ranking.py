@@ -133,3 +133,24 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", checkpoint=None)
     offset = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])[F.col("_pid")]
     local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     return ordered.withColumn(name, (offset + local).cast("long")).drop("_pid")
+
+
+def latest_before(df: DataFrame, order: list[str], value: str, name: str, checkpoint=None) -> DataFrame:
+    """Add `name`: the `value` of the last earlier row in `order` that has one, over the whole DataFrame.
+
+    Rows are range-partitioned by `order` and materialized. Each partition looks
+    back within itself, and the last value of the partitions before it (one
+    value per partition) serves the rows that find none there.
+    """
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
+    ordered = cut(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
+    last = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value"))))
+    ends = {r["_pid"]: r["_last"] for r in ordered.groupBy("_pid").agg(last.alias("_last")).collect()}
+    before, latest = [], F.lit(None)
+    for pid in sorted(ends):
+        before += [F.lit(pid), latest]
+        latest = latest if ends[pid] is None else F.lit(ends[pid]["_value"])
+    first = (F.create_map(*before)[F.col("_pid")] if before else F.lit(None)).cast(df.schema[value].dataType)
+    own = F.last(value, ignorenulls=True).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1))
+    return ordered.withColumn(name, F.coalesce(own, first)).drop("_pid")
