@@ -9,6 +9,7 @@ rows read back from what they wrote.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from haulwise.plans import admission, current, estimates, fleet, integrity, population, reports, rules, staffing, workforce
 from haulwise.plans import changes as changes_plan
 from haulwise.plans import requests as requests_plan
-from haulwise.schema import PRIMARY_KEYS, SCHEMAS, TABLE_ORDER
+from haulwise.schema import SCHEMAS, TABLE_ORDER
 from haulwise.session import output_root
 from haulwise.sources.store import TableStore, content_label, is_folder
 from haulwise.sources.tables import Tables
@@ -331,65 +332,100 @@ def rule_trip_payload(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- insert paths
 
-def _admit_write(spark: SparkSession, job: str, path: str, table: str, judged: DataFrame,
-                 stored_cols: list[str], *settings: object) -> DataFrame:
-    """Append accepted rows to the stored table and rejected rows to its quarantine; return this batch's rows.
+def _admit(spark: SparkSession, job: str, path: str, table: str, rows: DataFrame,
+           judge: Callable[[DataFrame, DataFrame | None], DataFrame], *settings: object) -> DataFrame:
+    """Judge new `rows` beside the stored ones; store those accepted and quarantine the others.
 
-    The judged rows are materialized once, so the two appends do not run the rules twice. Appends
-    are labelled by the incoming files and the job's settings, so the same batch is stored once
-    and new files in a known folder are a new batch, of which only rows with new keys are added.
+    Rows judged by an earlier call keep their verdict and are not stored again.
+    `judge` gets the new rows and those accepted before (None at first), and
+    returns the new rows' columns with `accepted` and `reason`. Verdicts are
+    written first, as one part labelled by the incoming files and the job's
+    settings, so a call that was stopped half-way goes on with the same ones.
+    Returns the verdict on every distinct row.
     """
     store = job_store(spark, job, path)
     batch = content_label(spark, f"{path}/{table}.parquet", *settings)
-    judged = store.add_part(f"{table}_judged", judged, batch)
-    accepted = judged.filter(F.col("accepted")).select(*[c for c in SCHEMAS[table].fieldNames() if c in judged.columns])
+    verdicts, rows = f"{table}_verdicts", rows.distinct()
+    judged = store.read_part(verdicts, batch)
+    if judged is None:
+        known = store.read_parts(verdicts) if store.has_parts(verdicts) else None
+        new = rows if known is None else rows.subtract(known.select(*rows.columns))
+        judged = store.add_part(verdicts, judge(new, None if known is None else known.filter("accepted")), batch)
+    accepted = judged.filter("accepted").select(*[c for c in SCHEMAS[table].fieldNames() if c in judged.columns])
     if table == "payslip":
         accepted = accepted.withColumns({c: F.round(c, 0) for c in ("amount", "deductions")})
-    if not store.has_part(table, batch) and store.has_parts(table):
-        accepted = accepted.join(store.read_parts(table).select(*PRIMARY_KEYS[table]), PRIMARY_KEYS[table], "left_anti")
     store.add_part(table, accepted, batch)
-    store.add_part(table + "_quarantine", judged.filter(~F.col("accepted")), batch)
-    return judged.select(*stored_cols)
+    store.add_part(f"{table}_quarantine", judged.filter("not accepted"), batch)
+    row = F.struct(*rows.columns)
+    return store.read_parts(verdicts).withColumn("_row", row).join(rows.select(row.alias("_row")), "_row", "left_semi").drop(
+        "_row")
 
 
 def admit_attendance(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    judged = admission.admit_attendance(typed_attendance(t.attendance), t.clerk, t.absence)
-    return _admit_write(spark, "admit_attendance", path, "attendance", judged, judged.columns)
+    return _admit(spark, "admit_attendance", path, "attendance", typed_attendance(t.attendance), lambda new, stored:
+                  admission.admit_attendance(new, t.clerk, t.absence, stored)).drop("status")
 
 
 def admit_clerks(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    judged = admission.admit_clerks(t.clerk, t.office)
-    return _admit_write(spark, "admit_clerks", path, "clerk", judged, judged.columns)
+    return _admit(spark, "admit_clerks", path, "clerk", t.clerk, lambda new, stored:
+                  admission.admit_clerks(new, t.office, stored))
 
 
 def admit_payslips(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    judged = admission.admit_payslips(t.payslip, t.contract, t.clerk)
-    return _admit_write(spark, "admit_payslips", path, "payslip", judged, judged.columns)
+    return _admit(spark, "admit_payslips", path, "payslip", t.payslip, lambda new, stored:
+                  admission.admit_payslips(new, t.contract, t.clerk, stored))
 
 
 def admit_employees(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
-    judged = admission.admit_employees(Tables(spark, path).employee, as_of=as_of)
-    return _admit_write(spark, "admit_employees", path, "employee", judged, judged.columns, as_of)
+    return _admit(spark, "admit_employees", path, "employee", Tables(spark, path).employee, lambda new, stored:
+                  admission.admit_employees(new, None if stored is None else {"employee": stored}, as_of), as_of)
 
 
 def admit_shipments(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    judged = admission.admit_shipments(t.shipment, t.trip)
-    return _admit_write(spark, "admit_shipments", path, "shipment", judged, judged.columns)
+    return _admit(spark, "admit_shipments", path, "shipment", t.shipment, lambda new, stored:
+                  admission.admit_shipments(new, t.trip, stored=stored))
 
 
 def admit_consignees(spark: SparkSession, path: str) -> DataFrame:
-    judged = admission.admit_consignees(Tables(spark, path).consignee)
-    return _admit_write(spark, "admit_consignees", path, "consignee", judged, judged.columns)
+    return _admit(spark, "admit_consignees", path, "consignee", Tables(spark, path).consignee, admission.admit_consignees)
 
 
 def admit_drivers(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    judged = admission.admit_drivers(t.driver, t.employee, t.vehicle, checkpoint=lambda d: d.checkpoint())
-    return _admit_write(spark, "admit_drivers", path, "driver", judged, judged.columns)
+    return _admit(spark, "admit_drivers", path, "driver", t.driver, lambda new, stored:
+                  admission.admit_drivers(new, t.employee, t.vehicle, _checkpoint, stored))
+
+
+def admit_contracts(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return _admit(spark, "admit_contracts", path, "contract", t.contract, lambda new, stored:
+                  admission.admit_contracts(new, t.employee, stored))
+
+
+def admit_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    return _admit(spark, "admit_vehicles", path, "vehicle", Tables(spark, path).vehicle, admission.admit_vehicles)
+
+
+def admit_trips(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return _admit(spark, "admit_trips", path, "trip", t.trip, lambda new, stored:
+                  admission.admit_trips(new, t.driver, stored))
+
+
+def admit_absences(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return _admit(spark, "admit_absences", path, "absence", t.absence, lambda new, stored:
+                  admission.admit_absences(new, t.employee, t.clerk, stored))
+
+
+def admit_maintenance(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return _admit(spark, "admit_maintenance", path, "maintenance", t.maintenance, lambda new, stored:
+                  admission.admit_maintenance(new, t.vehicle, stored)).drop("cost")
 
 
 # ---------------------------------------------------------------- staff operations

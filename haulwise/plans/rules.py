@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from haulwise.functions.columns import norm_lower
-from haulwise.operators.folds import LeaveCoverFold, PayloadFold, WorkshopFold, fold_groups
+from haulwise.operators.folds import LeaveCoverFold, PayloadFold, WorkshopFold, fold_groups, overlap_runs
 from haulwise.operators.ranking import arrival, group_cutoffs
 from haulwise.plans.reports import clerk_offices, trip_vehicle_payload
 from haulwise.schema import CLASS_MIN_LICENCE, LICENCE_RANK, NON_CLERK_FLOOR, ROLE_PAY_FLOOR
@@ -187,7 +187,8 @@ LEAVE_ORDER = ["start_date", "employee_id", "end_date", "pay", "leave_type"]
 def rule_leave_cover_overlap(absence: DataFrame, clerk: DataFrame, limit: int = 2) -> DataFrame:
     """Refuse leave when, on some day of it, `limit` office colleagues are already on accepted leave.
 
-    Requests are folded per office in arrival order; refused requests cover nothing.
+    Requests are folded in arrival order, each unbroken run of an office's leave days
+    on its own; refused requests cover nothing.
     """
     rows = absence.distinct().join(clerk_offices(clerk), "employee_id", "left")
     schema = StructType([
@@ -198,7 +199,8 @@ def rule_leave_cover_overlap(absence: DataFrame, clerk: DataFrame, limit: int =
     ])
 
     clerks = rows.filter(F.col("office_id").isNotNull()).select(*LEAVE_ORDER, "office_id")
-    folded = fold_groups(clerks, ["office_id"], LEAVE_ORDER, lambda: LeaveCoverFold(limit),
+    clerks = clerks.join(overlap_runs(clerks, "office_id"), ["office_id", "start_date"], "left")
+    folded = fold_groups(clerks, ["office_id", "run"], LEAVE_ORDER, lambda: LeaveCoverFold(limit),
                          ["employee_id", "start_date", "end_date"], ["busy_max", "accepted", "reason"], schema)
     strangers = rows.filter(F.col("office_id").isNull()).select(
         "start_date", "employee_id", "end_date", "office_id", F.lit(None).cast("long").alias("busy_max"),
@@ -289,7 +291,8 @@ def rule_workshop_capacity(stays: DataFrame, max_concurrent: int = 3) -> DataFra
     """Refuse a workshop stay whose start day is already inside `max_concurrent` accepted stays there.
 
     `stays` has stay_id, plate, workshop_id, start_date and end_date; stays
-    arrive in order of start day, then stay id, and are folded per workshop.
+    arrive in order of start day, then stay id. Each unbroken run of a workshop's
+    days with stays is folded on its own.
     """
     rows = stays.select("stay_id", "plate", "workshop_id", "start_date", "end_date").distinct()
     schema = StructType([
@@ -299,5 +302,6 @@ def rule_workshop_capacity(stays: DataFrame, max_concurrent: int = 3) -> DataFra
         StructField("accepted", BooleanType()), StructField("reason", StringType()),
     ])
 
-    return fold_groups(rows, ["workshop_id"], STAY_ORDER, lambda: WorkshopFold(max_concurrent),
+    rows = rows.join(overlap_runs(rows, "workshop_id"), ["workshop_id", "start_date"], "left")
+    return fold_groups(rows, ["workshop_id", "run"], STAY_ORDER, lambda: WorkshopFold(max_concurrent),
                        ["start_date", "end_date"], ["stays_on_start", "accepted", "reason"], schema)

@@ -142,8 +142,13 @@ class TableStore:
 
     def has_part(self, table: str, batch: str) -> bool:
         """True when `batch` already has a committed part of `table`."""
+        return self.read_part(table, batch) is not None
+
+    def read_part(self, table: str, batch: str) -> DataFrame | None:
+        """The committed part of `table` that `batch` has written, if any."""
         base = f"{self.root}/{table}"
-        return any(_label(n) == batch and committed(self.spark, f"{base}/{n}") for n in list_dirs(self.spark, base))
+        done = [n for n in list_dirs(self.spark, base) if _label(n) == batch and committed(self.spark, f"{base}/{n}")]
+        return self.spark.read.parquet(f"{base}/{min(done)}") if done else None
 
     def read_parts(self, table: str, schema=None) -> DataFrame:
         """Every committed part of `table`, one committed attempt per batch label."""
