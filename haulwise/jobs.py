@@ -327,13 +327,14 @@ def rule_shipments_per_trip(spark: SparkSession, path: str, limit: int = 3) -> D
 
 def rule_trip_payload(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return rules.rule_trip_payload(typed_lots(t.lot), t.shipment, t.driver, t.vehicle)
+    return rules.rule_trip_payload(typed_lots(t.lot), t.shipment, t.driver, t.vehicle, _checkpoint)
 
 
 # ---------------------------------------------------------------- insert paths
 
 def _admit(spark: SparkSession, job: str, path: str, table: str, rows: DataFrame,
-           judge: Callable[[DataFrame, DataFrame | None], DataFrame], *settings: object) -> DataFrame:
+           judge: Callable[[DataFrame, DataFrame | None], DataFrame], *settings: object,
+           stored_as: str | None = None) -> DataFrame:
     """Judge new `rows` beside the stored ones; store those accepted and quarantine the others.
 
     Rows judged by an earlier call keep their verdict and are not stored again.
@@ -354,7 +355,7 @@ def _admit(spark: SparkSession, job: str, path: str, table: str, rows: DataFrame
     accepted = judged.filter("accepted").select(*[c for c in SCHEMAS[table].fieldNames() if c in judged.columns])
     if table == "payslip":
         accepted = accepted.withColumns({c: F.round(c, 0) for c in ("amount", "deductions")})
-    store.add_part(table, accepted, batch)
+    store.add_part(stored_as or table, accepted, batch)
     store.add_part(f"{table}_quarantine", judged.filter("not accepted"), batch)
     row = F.struct(*rows.columns)
     return store.read_parts(verdicts).withColumn("_row", row).join(rows.select(row.alias("_row")), "_row", "left_semi").drop(
@@ -428,6 +429,16 @@ def admit_maintenance(spark: SparkSession, path: str) -> DataFrame:
                   admission.admit_maintenance(new, t.vehicle, stored)).drop("cost")
 
 
+def admit_lots(spark: SparkSession, path: str) -> DataFrame:
+    """Admit lots; accepted ones replace the stored version of their waybill, of which the table `lot` has the last."""
+    t = Tables(spark, path)
+    judged = _admit(spark, "admit_lots", path, "lot", typed_lots(t.lot), lambda new, stored:
+                    admission.admit_lots(new, t.shipment, t.driver, t.vehicle, stored, _checkpoint), stored_as="lot_versions")
+    store = job_store(spark, "admit_lots", path)
+    store.write("lot", admission.current_versions(store.read_parts("lot_versions")))
+    return judged.select("waybill", "tracking_id", "weight", "goods", "received_at", "accepted", "reason")
+
+
 # ---------------------------------------------------------------- staff operations
 
 def _checkpoint(d: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ capacity, are ordered folds per group (see operators.folds).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -238,6 +240,7 @@ def rule_shipments_per_trip(shipment: DataFrame, limit: int = 3) -> DataFrame:
 
 
 LOT_ORDER = ["received_at", "waybill", "weight", "tracking_id", "goods"]
+TRIP = ["departs_at", "driver_id"]
 PAYLOAD_OUT = ["waybill", "tracking_id", "weight", "received_at", "load_before", "payload", "accepted", "reason"]
 
 
@@ -264,16 +267,68 @@ def payload_schema(lots: DataFrame) -> StructType:
     ])
 
 
-def rule_trip_payload(typed_lots: DataFrame, shipment: DataFrame, driver: DataFrame,
-                      vehicle: DataFrame) -> DataFrame:
-    """Admit lots in arrival order while the trip's accepted weight plus the lot stays below the payload."""
+def _moves(judged: DataFrame) -> DataFrame:
+    """A row to take a waybill's accepted lot off its trip, for each time that another trip gets a later version."""
+    versions = Window.partitionBy("waybill").orderBy("_new", *[F.col(c).asc_nulls_first() for c in LOT_ORDER])
+    last = judged.withColumn("_last", F.lag(F.struct(*TRIP)).over(versions))
+    return last.filter("_last is not null").filter(F.col("_last") != F.struct(*TRIP)).select(
+        *LOT_ORDER, *[F.col(f"_last.{c}").alias(c) for c in TRIP], F.lit(0).cast("long").alias("payload"),
+        F.lit(True).alias("leaves"))
+
+
+def load_trips(lots: DataFrame, stored: DataFrame | None = None, checkpoint: Callable | None = None) -> DataFrame:
+    """Judge `lots` (LOT_ORDER, TRIP and payload) in arrival order: `lots` with load_before, accepted and reason.
+
+    An accepted lot replaces the accepted version of its waybill. Trips are
+    folded apart from each other. Where a waybill comes again for another trip,
+    the trip it leaves has room from then on: trips are folded once more with
+    those moves in their places, until the moves stay as they are. A verdict
+    depends on earlier lots only, so that ends with what one lot after another
+    gives. `stored` holds the version in force of each waybill accepted before.
+    """
+    cut = checkpoint or (lambda d: d.checkpoint(eager=True))
+    schema = StructType([*lots.schema.fields, StructField("leaves", BooleanType()), StructField("load_before", LongType()),
+                         StructField("accepted", BooleanType()), StructField("reason", StringType())])
+    before = None if stored is None else stored.select(*lots.columns).withColumn("leaves", F.lit(False))
+
+    def folded(moves: DataFrame | None) -> DataFrame:
+        rows = lots.withColumn("leaves", F.lit(False))
+        return fold_groups(rows if moves is None else rows.unionByName(moves), TRIP, LOT_ORDER, PayloadFold,
+                           ["waybill", "weight", "payload", "leaves"], ["load_before", "accepted", "reason"], schema,
+                           before).filter("not leaves").drop("leaves")
+
+    every = lots if stored is None else lots.unionByName(stored.select(*lots.columns))
+    trip = F.struct(*TRIP)
+    moving = cut(every.groupBy("waybill").agg(F.min(trip).alias("a"), F.max(trip).alias("b")).filter("a != b").select(
+        "waybill"))
+    if moving.isEmpty():
+        return folded(None)
+    moves = None
+    while True:
+        judged = cut(folded(moves))
+        versions = judged.filter("accepted").select(*lots.columns).withColumn("_new", F.lit(True))
+        if stored is not None:
+            versions = versions.unionByName(stored.select(*lots.columns).withColumn("_new", F.lit(False)))
+        found = cut(_moves(versions.join(moving, "waybill", "left_semi")))
+        same = found.isEmpty() if moves is None else (
+            found.exceptAll(moves).isEmpty() and moves.exceptAll(found).isEmpty())
+        if same:
+            return judged
+        moves = found
+
+
+def rule_trip_payload(typed_lots: DataFrame, shipment: DataFrame, driver: DataFrame, vehicle: DataFrame,
+                      checkpoint: Callable | None = None) -> DataFrame:
+    """Admit lots in arrival order while the trip's accepted weight plus the lot stays below the payload.
+
+    A waybill sent again for another trip no longer loads the first one once it is accepted there.
+    """
     rows = typed_lots.distinct()
     linked = lot_trips(rows.filter(F.col("status") == "ok"), shipment, driver, vehicle)
     schema = payload_schema(rows)
 
-    loaded = linked.filter(F.col("payload").isNotNull()).select(*LOT_ORDER, "departs_at", "driver_id", "payload")
-    folded = fold_groups(loaded, ["departs_at", "driver_id"], LOT_ORDER, PayloadFold,
-                         ["waybill", "weight", "payload"], ["load_before", "accepted", "reason"], schema)
+    loaded = linked.filter(F.col("payload").isNotNull()).select(*LOT_ORDER, *TRIP, "payload")
+    folded = load_trips(loaded, checkpoint=checkpoint).select(*schema.fieldNames())
     no_vehicle = linked.filter(F.col("payload").isNull()).select(
         "waybill", "tracking_id", "weight", "received_at", F.lit(None).cast("long").alias("load_before"),
         F.lit(None).cast("long").alias("payload"), F.lit(False).alias("accepted"),

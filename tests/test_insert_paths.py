@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulwise import jobs
 from haulwise.plans.admission import ATTENDANCE_ORDER, CONSIGNEE_ORDER, DRIVER_ORDER, PAYSLIP_ORDER
-from haulwise.plans.rules import CLERK_ORDER, LEAVE_ORDER
+from haulwise.plans.rules import CLERK_ORDER, LEAVE_ORDER, LOT_ORDER
 from haulwise.schema import PRIMARY_KEYS
 
 PATHS = {
@@ -29,6 +29,7 @@ PATHS = {
     "admit_trips": ("trip", ["departs_at", "driver_id"]),
     "admit_absences": ("absence", LEAVE_ORDER),
     "admit_maintenance": ("maintenance", ["start_date", "invoice_id"]),
+    "admit_lots": ("lot", LOT_ORDER),
 }
 
 
@@ -59,16 +60,18 @@ def test_deliveries_give_the_verdicts_of_one(spark, odd, tmp_path, job):
         expected, found = (Counter(tuple(r)[:-1] for r in rows.elements()) for rows in (expected, found))
     assert found == expected
     store = jobs.job_store(spark, job, parts)
-    accepted = store.read_parts(table)
+    accepted = store.read_parts(stored_as := "lot_versions" if table == "lot" else table)
     count = sum(n for r, n in expected.items() if (r.accepted if hasattr(r, "accepted") else r[-2]))
     assert accepted.count() == count
-    if job not in ("admit_clerks", "admit_consignees"):
+    if table == "lot":
+        assert store.read("lot").count() == accepted.select("waybill").distinct().count()
+    elif job not in ("admit_clerks", "admit_consignees"):
         assert accepted.select(*PRIMARY_KEYS[table]).distinct().count() == count
     assert store.read_parts(f"{table}_quarantine").count() == sum(expected.values()) - count
     deliver(spark, rows, parts, table, "again")
     again = Counter(getattr(jobs, job)(spark, parts).collect())
     assert sum(again.values()) == sum(expected.values())
-    assert store.read_parts(table).count() == count
+    assert store.read_parts(stored_as).count() == count
 
 
 def days(start, end):

@@ -51,25 +51,28 @@ def test_upsert_lots_ignores_batch_split_order_and_replays(spark, small):
 
 def _split_into_files(spark, src, table, order_col, parts, folder):
     df = spark.read.parquet(f"{src}/{table}.parquet")
-    bounds = df.select(F.percentile_approx(order_col, [i / parts for i in range(1, parts)], 1000)).first()[0]
+    by = F.col(order_col) if isinstance(order_col, str) else order_col
+    bounds = df.select(F.percentile_approx(by, [i / parts for i in range(1, parts)], 1000)).first()[0]
     edges = [None] + list(bounds) + [None]
     for i in range(parts):
         part = df
         if edges[i] is not None:
-            part = part.filter(F.col(order_col) > F.lit(edges[i]))
+            part = part.filter(by > F.lit(edges[i]))
         if edges[i + 1] is not None:
-            part = part.filter(F.col(order_col) <= F.lit(edges[i + 1]))
+            part = part.filter(by <= F.lit(edges[i + 1]))
         part.coalesce(1).write.parquet(f"{folder}/part{i}")
         name = [f for f in os.listdir(f"{folder}/part{i}") if f.endswith(".parquet")][0]
         os.rename(f"{folder}/part{i}/{name}", f"{folder}/{table}-{i:02d}.parquet")
 
 
-def test_lot_stream_equals_batch_rule_across_batches_and_restart(spark, small):
+@pytest.mark.parametrize("files_in", ["order", "disorder"])
+def test_lot_stream_equals_batch_rule_across_batches_and_restart(spark, small, files_in):
     t = Tables(spark, small)
     folder = tempfile.mkdtemp(prefix="lotstream-")
     src = os.path.join(folder, "in")
     os.makedirs(src)
-    _split_into_files(spark, small, "lot", "received_at", 4, os.path.join(folder, "tmp"))
+    _split_into_files(spark, small, "lot", "received_at" if files_in == "order" else F.crc32("waybill"), 4,
+                      os.path.join(folder, "tmp"))
     files = sorted(f for f in os.listdir(os.path.join(folder, "tmp")) if f.endswith(".parquet"))
     out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
     for step in (files[:2], files[2:]):

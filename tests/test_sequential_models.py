@@ -60,10 +60,9 @@ def test_trip_payload_equals_sequential_model(spark, seed):
         if payload is None:
             want.append((w, t, weight, at, None, None, False, "no_vehicle"))
             continue
-        accepted = state.setdefault(trip, {})
-        before = sum(accepted.values()) - accepted.get(w, 0)
+        before = sum(x for v, (on, x) in state.items() if on == trip and v != w)
         if before + weight < payload:
-            accepted[w] = weight
+            state[w] = (trip, weight)
             want.append((w, t, weight, at, before, payload, True, None))
         else:
             want.append((w, t, weight, at, before, payload, False, "overweight"))
