@@ -15,12 +15,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwise.plans import admission, current, estimates, fleet, integrity, population, reports, rules, staffing, workforce
+from haulwise.plans import (
+    admission,
+    current,
+    estimates,
+    fleet,
+    intake_audit,
+    integrity,
+    population,
+    reports,
+    rules,
+    staffing,
+    workforce,
+)
 from haulwise.plans import changes as changes_plan
 from haulwise.plans import requests as requests_plan
 from haulwise.schema import SCHEMAS, TABLE_ORDER
 from haulwise.session import output_root
-from haulwise.sources.store import TableStore, content_label, is_folder
+from haulwise.sources.store import TableStore, committed, content_label, is_folder
 from haulwise.sources.tables import Tables
 from haulwise.sources.typed_load import typed_attendance, typed_lots
 from haulwise.streaming import admission as admission_stream
@@ -216,6 +228,23 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
     return violations
 
 
+def audit_intake(spark: SparkSession, path: str, since: str = "2022-12-01") -> DataFrame:
+    """Key and reference violations that rows dated `since` or later cause or cure.
+
+    Writes the violations of the tables without those rows, and with them.
+    """
+    old, new = intake_audit.split_by_date(_all_tables(spark, path), since)
+    store = job_store(spark, "audit_intake", path)
+    label = content_label(spark, path, since)
+    before = store.read_part("violations_before", label)
+    if before is None:
+        before = store.add_part("violations_before", integrity.check_primary_key(old).unionByName(
+            integrity.check_unique(old)).unionByName(integrity.check_foreign_key(old)), label)
+    changes = store.write("changes", intake_audit.audit_intake(old, new))
+    store.write("violations", intake_audit.after_changes(before, changes))
+    return changes
+
+
 def populate_company(spark: SparkSession, path: str) -> DataFrame:
     """Load every table under its declared constraints, parents first.
 
@@ -500,12 +529,18 @@ def seasonal_bonus(spark: SparkSession, path: str, year: int = 2022) -> DataFram
 
 
 def renew_contracts(spark: SparkSession, path: str, as_of: str = "2023-01-01") -> DataFrame:
-    """Renew clerks' non-permanent contracts; appends the new contracts as a new part of the contract table."""
+    """Renew clerks' non-permanent contracts; appends the new contracts as a new part of the contract table.
+
+    Contracts that earlier calls added count as well, so nobody is renewed twice and no code is given twice.
+    """
     t = Tables(spark, path)
     store = job_store(spark, "renew_contracts", path)
-    renewals = store.write("renewals", workforce.renew_contracts(t.clerk, t.contract, as_of, _checkpoint))
-    store.add_part("contract", workforce.new_contract_rows(renewals),
-                   content_label(spark, f"{path}/contract.parquet", as_of))
+    batch = content_label(spark, f"{path}/contract.parquet", as_of)
+    renewals = store.read_part("renewals", batch)
+    if renewals is None:
+        contracts = t.contract.unionByName(store.read_parts("contract")) if store.has_parts("contract") else t.contract
+        renewals = store.add_part("renewals", workforce.renew_contracts(t.clerk, contracts, as_of, _checkpoint), batch)
+    store.add_part("contract", workforce.new_contract_rows(renewals), batch)
     return renewals
 
 
@@ -627,48 +662,63 @@ def attendance_stream_hours(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- everything, resumable
 
+# Each step with the tables it runs over: the folder's own, or the company as loaded from them.
 RUN_STEPS = [
-    ("load_attendance", load_attendance),
-    ("load_lots", load_lots),
-    ("dedupe_attendance", dedupe_attendance),
-    ("upsert_lots", upsert_lots),
-    ("integrity_audit", integrity_audit),
-    ("normalize_vocabularies", normalize_vocabularies),
-    ("admit_clerks", admit_clerks),
-    ("admit_drivers", admit_drivers),
-    ("admit_payslips", admit_payslips),
-    ("admit_attendance", admit_attendance),
-    ("rule_trip_payload", rule_trip_payload),
-    ("hours_worked", hours_worked),
-    ("payroll_by_role_month", payroll_by_role_month),
-    ("trip_loads", trip_loads),
-    ("vehicle_utilisation", vehicle_utilisation),
-    ("office_occupancy", office_occupancy),
-    ("driver_availability", driver_availability),
+    ("load_attendance", load_attendance, "folder"),
+    ("load_lots", load_lots, "folder"),
+    ("integrity_audit", integrity_audit, "folder"),
+    ("populate_company", populate_company, "folder"),
+    ("admit_clerks", admit_clerks, "company"),
+    ("admit_drivers", admit_drivers, "company"),
+    ("admit_payslips", admit_payslips, "company"),
+    ("admit_attendance", admit_attendance, "company"),
+    ("rule_trip_payload", rule_trip_payload, "company"),
+    ("hours_worked", hours_worked, "company"),
+    ("payroll_by_role_month", payroll_by_role_month, "company"),
+    ("trip_loads", trip_loads, "company"),
+    ("vehicle_utilisation", vehicle_utilisation, "company"),
+    ("office_occupancy", office_occupancy, "company"),
+    ("driver_availability", driver_availability, "company"),
 ]
 
 
+def _company_folder(spark: SparkSession, path: str, target: str) -> str:
+    """The tables that `populate_company` stored for `path`, as a folder that other jobs can run over."""
+    store = job_store(spark, "populate_company", path)
+    for name in TABLE_ORDER:
+        if not committed(spark, f"{target}/{name}.parquet"):
+            rows = store.read(name)
+            if name == "attendance":
+                rows = rows.withColumns({c: F.date_format(c, "yyyy-MM-dd H:mm") for c in ("clock_in", "clock_out")})
+            rows.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    return target
+
+
 def run_all_jobs(spark: SparkSession, path: str, steps: list[str] | None = None) -> DataFrame:
     """Load, validate, admit and report over all tables in dependency order.
 
-    Each step's result is written as a table of this run's store; a step whose
-    table is already committed is skipped, so after a stop (a lost driver or
-    executor) the same call resumes with the first unfinished step. Returns one
-    row per step: its name, whether it ran now or was already done, its row
-    count and where its result lies. `steps` limits the run to those steps
-    (in dependency order).
+    The tables are loaded under their declared constraints first; admission
+    rules and reports then run over what was stored. Each step's result is
+    written under a label of the folder's files. A step with a result for these
+    files is skipped, so after a stop the same call goes on with the first
+    unfinished step, and new or changed files are worked through anew. Returns
+    one row per step: its name, whether it ran now or was already done, its row
+    count and where its results lie. `steps` limits the run to those steps (in
+    dependency order).
     """
     store = job_store(spark, "run_all_jobs", path)
+    label = content_label(spark, path)
     report = []
-    for name, step in RUN_STEPS:
+    for name, step, over in RUN_STEPS:
         if steps is not None and name not in steps:
             continue
-        if store.exists(name):
-            status = "done_before"
-        else:
-            store.write(name, step(spark, path))
-            status = "ran"
-        report.append((name, status, store.read(name).count(), store.current_path(name)))
+        result, status = store.read_part(name, label), "done_before"
+        if result is None:
+            if over == "company" and not job_store(spark, "populate_company", path).exists(TABLE_ORDER[-1]):
+                populate_company(spark, path)
+            source = path if over == "folder" else _company_folder(spark, path, f"{store.root}/company-{label}")
+            result, status = store.add_part(name, step(spark, source), label), "ran"
+        report.append((name, status, result.count(), f"{store.root}/{name}"))
     return spark.createDataFrame(report, "step string, status string, row_count long, location string")
 
 
@@ -683,10 +733,23 @@ def dispatch_trips(spark: SparkSession, path: str, horizon_days: int = 7) -> Dat
     t = Tables(spark, path)
     store = job_store(spark, "dispatch_trips", path)
     requests = spark.read.parquet(f"{path}/trip_request.parquet").withColumnRenamed("departs_at", "wanted_at")
-    schedule = store.write("schedule", fleet.dispatch_trips(requests, t.driver, t.vehicle, t.trip, horizon_days,
-                                                            checkpoint=_checkpoint))
-    new = fleet.dispatch_outputs(requests, schedule, t.shipment, t.lot, checkpoint=_checkpoint)
     batch = content_label(spark, f"{path}/trip_request.parquet", horizon_days)
-    for name in ["trip", "shipment", "lot"]:
-        store.add_part(name, new[name], batch)
-    return schedule
+    schedule = store.read_part("schedule", batch)
+    if schedule is None:
+        before = store.read_parts("schedule").filter("status = 'scheduled'") if store.has_parts("schedule") else None
+        trips, asked = t.trip, requests
+        if before is not None:  # requests that earlier calls scheduled keep their trips
+            trips = trips.unionByName(store.read_parts("trip"))
+            asked = requests.join(before.select("request_id"), "request_id", "left_anti")
+        schedule = store.add_part("schedule", fleet.dispatch_trips(asked, t.driver, t.vehicle, trips, horizon_days,
+                                                                   checkpoint=_checkpoint), batch)
+    shipments, lots = (stored.unionByName(store.read_parts(n)) if store.has_parts(n) else stored
+                       for n, stored in (("shipment", t.shipment), ("lot", t.lot)))
+    if not store.has_part("lot", batch):
+        new = fleet.dispatch_outputs(requests, schedule, shipments, lots, checkpoint=_checkpoint)
+        for name in ["trip", "shipment", "lot"]:
+            store.add_part(name, new[name], batch)
+    scheduled = store.read_parts("schedule").join(requests.select("request_id"), "request_id", "left_semi")
+    order = F.struct((F.col("status") == "scheduled").alias("done"), *[F.col(c) for c in schedule.columns[1:]])
+    last = scheduled.groupBy("request_id").agg(F.max(order).alias("last"))
+    return last.select("request_id", *[F.col(f"last.{c}").alias(c) for c in schedule.columns[1:]])

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 
 def fit_least_squares(df: DataFrame, features: list[str], label: str, ridge: float = 1e-9) -> list[float]:
-    """Ordinary least squares with an intercept: [b0, b1, ...] from X'X and X'y summed in one pass."""
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
-    y = F.col(label).cast("double")
+    """Ordinary least squares with an intercept: [b0, b1, ...] from X'X and X'y summed in one pass.
+
+    Values are summed as decimals, so the order in which tasks end changes nothing.
+    """
+    xs = [F.lit(1).cast("decimal(18,6)")] + [F.col(c).cast("decimal(18,6)") for c in features]
+    y = F.col(label).cast("decimal(18,6)")
     n = len(xs)
     sums = [F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}") for i in range(n) for j in range(i, n)]
     sums += [F.sum(xs[i] * y).alias(f"xy_{i}") for i in range(n)]
@@ -24,8 +27,8 @@ def fit_least_squares(df: DataFrame, features: list[str], label: str, ridge: flo
     xtx = np.zeros((n, n))
     for i in range(n):
         for j in range(i, n):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-    xty = np.array([row[f"xy_{i}"] or 0.0 for i in range(n)])
+            xtx[i, j] = xtx[j, i] = float(row[f"xx_{i}_{j}"] or 0)
+    xty = np.array([float(row[f"xy_{i}"] or 0) for i in range(n)])
     scale = max(float(np.trace(xtx)), 1.0)
     coef = np.linalg.solve(xtx + ridge * scale * np.eye(n), xty)
     return [float(c) for c in coef]

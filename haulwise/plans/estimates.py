@@ -21,9 +21,12 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_consignees_per_driver(shipment: DataFrame) -> DataFrame:
-    return (shipment.distinct().groupBy("driver_id")
-            .agg(F.approx_count_distinct("consignee_id", DISTINCT_RSD).cast("long").alias("consignees"),
-                 F.count(F.lit(1)).alias("shipments")))
+    """Companies served and shipments per driver.
+
+    A driver has some dozens of shipments, so counting exactly takes less than a sketch for each driver.
+    """
+    per_pair = shipment.distinct().groupBy("driver_id", "consignee_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("driver_id").agg(F.count("consignee_id").alias("consignees"), F.sum("n").alias("shipments"))
 
 
 def approx_daily_active_drivers(trip: DataFrame) -> DataFrame:

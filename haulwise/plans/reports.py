@@ -232,10 +232,11 @@ def trips_during_stays(trip: DataFrame, driver: DataFrame, maintenance: DataFram
                         F.to_date(F.timestamp_add("HOUR", F.col("hours"), F.col("departs_at"))).alias("last_day"))
     stays = (maintenance.filter(F.col("end_date") >= F.col("start_date"))
              .select("invoice_id", "plate", "start_date", "end_date").distinct())
-    shared = F.datediff(F.least("last_day", "end_date"), F.greatest("first_day", "start_date")) + 1
-    meet = (F.col("first_day") <= F.col("end_date")) & (F.col("last_day") >= F.col("start_date"))
-    return (trips.join(holders, "driver_id").join(stays, "plate").filter(meet)
-            .select(*TRIP_KEY, "invoice_id", "plate", shared.cast("long").alias("clash_days")))
+    # vehicle and day meet, so a vehicle's trips are not compared with all its stays
+    held = explode_days(trips.join(holders, "driver_id"), "first_day", "last_day")
+    shut = explode_days(stays, "start_date", "end_date")
+    return held.join(shut, ["plate", "day"]).groupBy(*TRIP_KEY, "invoice_id", "plate", "start_date", "end_date").agg(
+        F.count(F.lit(1)).alias("clash_days")).select(*TRIP_KEY, "invoice_id", "plate", "clash_days")
 
 
 def monthly_statement(trip: DataFrame, shipment: DataFrame, loads: DataFrame, payslip: DataFrame,
@@ -326,10 +327,8 @@ def absence_days_by_employee(absence: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("end_date") >= F.col("start_date"), 1).otherwise(0)).cast("long").alias("periods"),
         F.sum(F.when(F.col("end_date") < F.col("start_date"), 1).otherwise(0)).cast("long").alias("reversed"),
         F.sum("pay").cast("long").alias("paid"))
-    spans = merge_intervals(rows.filter(F.col("end_date") >= F.col("start_date")), ["employee_id"],
-                            "start_date", "end_date")
-    days = spans.groupBy("employee_id").agg(
-        F.sum(F.datediff("end_date", "start_date") + 1).cast("long").alias("days"))
+    days = (explode_days(rows.filter(F.col("end_date") >= F.col("start_date")), "start_date", "end_date")
+            .select("employee_id", "day").distinct().groupBy("employee_id").agg(F.count(F.lit(1)).alias("days")))
     return (counts.join(days, "employee_id", "left")
             .select("employee_id", "periods", "reversed", F.coalesce("days", F.lit(0)).alias("days"), "paid"))
 

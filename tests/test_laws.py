@@ -147,7 +147,7 @@ def test_part_appends_are_idempotent_per_batch(spark):
 def test_run_all_jobs_resumes_with_the_unfinished_steps(spark, small):
     from haulwise import jobs
 
-    names = [n for n, _ in jobs.RUN_STEPS]
+    names = [n for n, *_ in jobs.RUN_STEPS]
     first = {r.step: r.status for r in jobs.run_all_jobs(spark, small, steps=names[:3]).collect()}
     assert set(first.values()) <= {"ran", "done_before"}
     second = {r.step: (r.status, r.row_count) for r in jobs.run_all_jobs(spark, small).collect()}

@@ -65,3 +65,26 @@ def test_weights_never_abort_a_load(spark):
 def test_light_requests_take_drivers_that_heavy_ones_cannot_use():
     before, taken, able = fleet._class_places({700: 3, 100: 1}, {700: 1, 100: 1})
     assert (before, taken, able) == ({700: 0, 100: 1}, {700: 0, 100: 1}, {700: 1, 100: 2})
+
+
+def test_nobody_is_renewed_twice(spark, folder):
+    first = jobs.renew_contracts(spark, folder, "2023-01-01").filter("status = 'renewed'").count()
+    assert first > 0 == jobs.renew_contracts(spark, folder, "2023-06-01").filter("status = 'renewed'").count()
+    stored = jobs.job_store(spark, "renew_contracts", folder).read_parts("contract")
+    assert stored.count() == stored.select("contract_id").distinct().count() == first
+
+
+def test_scheduled_requests_keep_their_trips(spark, folder):
+    asked = spark.read.parquet(f"{folder}/trip_request.parquet")
+    first = {r.request_id: r for r in jobs.dispatch_trips(spark, folder, 1).collect() if r.status == "scheduled"}
+    more = asked.limit(1).withColumn("request_id", F.lit("ZZ00000001")).withColumn("weight", F.lit(1).cast("long"))
+    asked.unionByName(more).write.parquet(f"{folder}/more")
+    os.rename(f"{folder}/trip_request.parquet", f"{folder}/old")
+    os.rename(f"{folder}/more", f"{folder}/trip_request.parquet")
+    second = {r.request_id: r for r in jobs.dispatch_trips(spark, folder, 1).collect()}
+    assert len(second) == asked.count() + 1 and all(second[k] == r for k, r in first.items())
+    done = sum(r.status == "scheduled" for r in second.values())
+    store = jobs.job_store(spark, "dispatch_trips", folder)
+    for table, key in (("trip", ["departs_at", "driver_id"]), ("shipment", ["tracking_id"]), ("lot", ["waybill"])):
+        rows = store.read_parts(table).select(*key)
+        assert rows.count() == rows.distinct().count() == done
