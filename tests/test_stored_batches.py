@@ -76,13 +76,14 @@ def test_nobody_is_renewed_twice(spark, folder):
 
 def test_scheduled_requests_keep_their_trips(spark, folder):
     asked = spark.read.parquet(f"{folder}/trip_request.parquet")
+    number = asked.count()
     first = {r.request_id: r for r in jobs.dispatch_trips(spark, folder, 1).collect() if r.status == "scheduled"}
     more = asked.limit(1).withColumn("request_id", F.lit("ZZ00000001")).withColumn("weight", F.lit(1).cast("long"))
     asked.unionByName(more).write.parquet(f"{folder}/more")
     os.rename(f"{folder}/trip_request.parquet", f"{folder}/old")
     os.rename(f"{folder}/more", f"{folder}/trip_request.parquet")
     second = {r.request_id: r for r in jobs.dispatch_trips(spark, folder, 1).collect()}
-    assert len(second) == asked.count() + 1 and all(second[k] == r for k, r in first.items())
+    assert len(second) == number + 1 and all(second[k] == r for k, r in first.items())
     done = sum(r.status == "scheduled" for r in second.values())
     store = jobs.job_store(spark, "dispatch_trips", folder)
     for table, key in (("trip", ["departs_at", "driver_id"]), ("shipment", ["tracking_id"]), ("lot", ["waybill"])):
