@@ -61,11 +61,8 @@ def distinct_documents(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     marks = exact_duplicates(docs.select("doc_id", "text"), keep)
     stay = marks.filter("kept").groupBy("text_sha256", F.col("doc_id").alias("_id")).agg(
         F.count(F.lit(1)).alias("_times"), F.max("group_size").alias("_size"))
-    names = docs.columns
-    sha = F.sha2(F.coalesce("text", F.lit("")), 256)
-    rows = docs.withColumn("_sha", sha)
-    once = rows.join(stay.filter("_times = 1"), F.col("_id").eqNullSafe(F.col("doc_id")) & (
-        F.col("_sha") == F.col("text_sha256")), "left_semi")
-    several = rows.join(stay.filter("_times > 1"), F.col("_id").eqNullSafe(F.col("doc_id")) & (
-        F.col("_sha") == F.col("text_sha256")), "left_semi").dropDuplicates(["_sha"])
-    return once.unionByName(several).select(*[F.col(f"`{n}`") for n in names])
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
+    kept = F.col("_id").eqNullSafe(F.col("row.doc_id")) & (F.col("sha") == F.col("text_sha256"))
+    once = rows.join(stay.filter("_times = 1"), kept, "left_semi")
+    several = rows.join(stay.filter("_times > 1"), kept, "left_semi").dropDuplicates(["sha"])
+    return once.unionByName(several).select("row.*")

@@ -80,6 +80,22 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version."),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version."),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version."),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
@@ -88,6 +104,20 @@ TEMPLATES = {
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
 }
 
+# Word pairs that name a licence and its version; a passage without them is another licence, however alike.
+NAMED_BY = {
+    "Apache-2.0": ["apache license", "2 0"],
+    "GPL-2.0": ["gnu general", "version 2"],
+    "GPL-3.0": ["gnu general", "version 3"],
+    "LGPL-2.1": ["gnu lesser", "2 1"],
+    "LGPL-3.0": ["gnu lesser", "version 3"],
+    "AGPL-3.0": ["gnu affero", "version 3"],
+    "MPL-2.0": ["mozilla public", "2 0"],
+    "CC-BY-4.0": ["by 4"],
+    "CC-BY-SA-4.0": ["sa 4"],
+    "CC-BY-NC-4.0": ["nc 4"],
+}
+
 EMPTY_LINES = r"\n\s*\n"
 MARK = "¶"
 
@@ -131,6 +161,8 @@ def _best(pairs: Column, templates: list[tuple[str, list[str]]], threshold: floa
         near = size.between(math.ceil(len(own) * threshold / (2 - threshold) - 1e-9),
                             math.floor(len(own) * (2 - threshold) / threshold + 1e-9))
         dice = F.size(F.array_intersect(pairs, F.split(F.lit(",".join(own)), ","))) * F.lit(2.0) / (size + len(own))
+        for pair in NAMED_BY.get(name.removesuffix(" notice"), []):
+            near &= F.array_contains(pairs, pair)
         found.append(F.when(near, F.struct(dice.alias("dice"), F.lit(name).alias("licence"))))
     best = F.array_max(F.filter(F.array(*found), lambda x: x.isNotNull()))
     return F.when(best.dice >= threshold, best)
@@ -173,7 +205,8 @@ def licence_matches(docs: DataFrame, threshold: float = 0.8, templates: dict[str
     words are no more than the longest template allows. Of blocks and runs that
     overlap, the most similar one is given. `place` counts lines or blocks from
     0; a run has the place of its first block. Of several templates the most
-    similar one is given; `excerpts` are further texts for licences in
+    similar one is given, but none whose name and version (NAMED_BY) the passage
+    lacks; `excerpts` are further texts for licences in
     `templates`. Case, punctuation and white space don't matter. Null and empty
     texts match nothing; repeated rows each give their own matches.
     """

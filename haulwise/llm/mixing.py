@@ -130,7 +130,7 @@ def mix(docs: DataFrame, targets: dict[tuple[str, ...], float] = TARGETS, share:
     `share` is the budget as a part of all tokens; with None it is the least
     that meets the domains' targets by repeating short domains, up to `epochs`
     times, instead of cutting the others.
-    Sources without any token are left out.
+    Documents of sources without any token are taken once.
     """
     work = Workspace(docs.sparkSession, "mixing")
     sized = work.store(_prepared(docs, seed).select(*LEVELS, "tokens", "place"), "sized")
@@ -151,8 +151,8 @@ def mix(docs: DataFrame, targets: dict[tuple[str, ...], float] = TARGETS, share:
     ends = inside.withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(order), F.lit(0))).filter(
         "before < rest").groupBy(*LEVELS).agg(F.max("place").alias("end"))
     rule = work.store(leaves.join(ends, LEVELS, "left").select(*LEVELS, "passes", "end"), "rule")
-    rows = _prepared(docs, seed).join(rule, LEVELS)
-    times = F.col("passes") + F.coalesce(F.col("place") <= F.col("end"), F.lit(False)).cast("long")
+    rows = _prepared(docs, seed).join(rule, LEVELS, "left")
+    times = F.coalesce("passes", F.lit(1)) + F.coalesce(F.col("place") <= F.col("end"), F.lit(False)).cast("long")
     return rows.withColumn("times", times).filter("times > 0").select(
         "_row", *LEVELS, "tokens", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("epoch"))
 

@@ -203,5 +203,7 @@ def _between_groups(around: DataFrame, candidates: DataFrame, percent: int, work
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps with its default parameters, with all their columns."""
     drop = near_duplicates(docs.select("doc_id", "text")).filter("not kept").select(
-        F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(drop, F.col("doc_id") == F.col("_dropped"), "left_anti")
+        F.col("doc_id").alias("dropped")).distinct()
+    rows = docs.select(F.struct("*").alias("row"))
+    found = rows.join(drop, F.col("row.doc_id") == F.col("dropped"), "left")
+    return found.filter("dropped is null").select("row.*")

@@ -42,6 +42,7 @@ class Packer:
     def __init__(self, sizes: tuple[int, ...]):
         self.sizes = sizes
         self.by_length: list[list[tuple[int, int, int]]] = [[] for _ in range(sizes[-1] + 1)]
+        self.names: dict[int, int | None] = {}  # doc_id of each document; copies share one
         self.lengths = 0  # bit n is set when there is a piece of length n
         self.total = 0
 
@@ -63,19 +64,28 @@ class Packer:
         return piece
 
     def window(self, size: int) -> list[tuple[int, int, int]]:
-        """The next window of `size` tokens, full unless the pieces run out."""
+        """The next window of `size` tokens, full unless the pieces run out; it never holds a document and its copy."""
         taken, room = [], size
+        inside: dict[int | None, int] = {}
+        aside = []
         while room:
             piece = self._take(room)
             if piece is None:
                 piece = self._take(self.sizes[-1])  # longer than the gap: its first tokens close it
                 if piece is None:
                     break
-                doc, start, length = piece
+            doc, start, length = piece
+            name = self.names.get(doc)
+            if name is not None and inside.setdefault(name, doc) != doc:
+                aside.append(piece)
+                continue
+            if length > room:
                 self.add(doc, start + room, length - room)
                 piece = (doc, start, room)
             taken.append(piece)
             room -= piece[2]
+        for piece in aside:
+            self.add(*piece)
         return taken
 
     def windows(self, last: bool) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
@@ -124,7 +134,8 @@ def pack(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = SIZES) -> Dat
     token in a text gives that token, as the tokenizer does by default. `ids` holds the
     piece's ids as little-endian unsigned 32-bit numbers, `start` its place in
     the document, `offset` its place in the sequence. Repeated rows and rows
-    without a doc_id are packed like all others. `tokenizer` is a path that all
+    without a doc_id are packed like all others, but rows with one doc_id never
+    share a sequence. `tokenizer` is a path that all
     executors can read.
     """
     sizes = tuple(sorted(sizes))
@@ -150,7 +161,7 @@ def pack(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = SIZES) -> Dat
                     groups.append(group)
             left = {piece[0] for pieces in packer.by_length for piece in pieces}
             for doc in held.keys() - left:
-                del held[doc]
+                del held[doc], packer.names[doc]
             if last:
                 groups += steps.rest()
             out = [(*row, task + step + k) for k, group in enumerate(groups) for window in group for row in window]
@@ -166,6 +177,7 @@ def pack(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = SIZES) -> Dat
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     held[known] = (doc_id, np.append(ids, np.uint32(END_ID)).astype("<u4"))
+                    packer.names[known] = doc_id
                     for start in range(0, len(ids) + 1, sizes[-1]):
                         packer.add(known, start, min(sizes[-1], len(ids) + 1 - start))
                     known += 1

@@ -57,18 +57,21 @@ def permute(index: np.ndarray, domain: int, key: int, rounds: int = 4) -> np.nda
 
 
 def sequences(docs: DataFrame, tokenizer: str, length: int, key: int) -> DataFrame:
-    """Sequences of `length` ids as unsigned 16-bit numbers, each with its position in the global order."""
+    """Sequences of `length` ids as unsigned 16-bit numbers, each with its position in the global order.
+
+    The column `length` tells how many ids come from documents; the others are padding.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rest = word_bpe(tokenizer), np.zeros(0, np.uint16)
+        encoder, rest = word_bpe(tokenizer, added=True), np.zeros(0, np.uint16)
         following = TaskContext.get().partitionId() << 36
 
-        def cut(ids: np.ndarray) -> pa.RecordBatch:
+        def cut(ids: np.ndarray, real: int = length) -> pa.RecordBatch:
             nonlocal following
             rows = ids.reshape(-1, length)
             position = permute(np.arange(following, following + len(rows)), DOMAIN, key)
             following += len(rows)
-            return pa.RecordBatch.from_arrays([pa.array(position), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                              names=["position", "ids"])
+            return pa.RecordBatch.from_arrays([pa.array(position), pa.array([r.tobytes() for r in rows], pa.binary()),
+                                               pa.array(np.full(len(rows), real))], names=["position", "ids", "length"])
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -80,9 +83,9 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, key: int) -> DataFra
                 rest = ids[full:]
                 yield cut(ids[:full])
         if len(rest):
-            yield cut(np.concatenate((rest, np.full(length - len(rest), PAD_ID, "<u2"))))
+            yield cut(np.concatenate((rest, np.full(length - len(rest), PAD_ID, "<u2"))), len(rest))
 
-    return docs.select("text").mapInArrow(run, "position long, ids binary")
+    return docs.select("text").mapInArrow(run, "position long, ids binary, length long")
 
 
 def write_shards(rows: DataFrame, root: str) -> DataFrame:
@@ -97,31 +100,33 @@ def write_shards(rows: DataFrame, root: str) -> DataFrame:
         shard, out, name, place = None, None, "", 0
         for batch in batches:
             found: list[tuple] = []
-            for number, ids in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for number, ids, real in zip(*[batch.column(k).to_pylist() for k in (0, 2, 3)], strict=True):
                 if number != shard:
                     if out:
                         out.close()
                     shard, place, name = number, 0, f"shard-{number:06d}-{uuid.uuid4().hex}.bin"
                     out = files.open_output_stream(f"{base}/{name}")
                 out.write(ids)
-                found.append((shard, name, place, crc32(ids)))
+                found.append((shard, name, place, crc32(ids), real))
                 place += 1
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*found, strict=True)],
-                                                 names=["shard", "file", "place", "ids_crc32"])
+                                                 names=["shard", "file", "place", "ids_crc32", "length"])
         if out:
             out.close()
 
-    return rows.select("shard", "position", "ids").mapInArrow(run, "shard long, file string, place long, ids_crc32 long")
+    return rows.select("shard", "position", "ids", "length").mapInArrow(
+        run, "shard long, file string, place long, ids_crc32 long, length long")
 
 
 def token_shards(docs: DataFrame, tokenizer: str, length: int = LENGTH, key: int = 20240229) -> DataFrame:
-    """Write the shards of a corpus; one row per sequence: slot, folder, file, place, ids_crc32.
+    """Write the shards of a corpus; one row per sequence: slot, folder, file, place, ids_crc32, length.
 
     `docs` has `text`; other columns are ignored. A null text counts as empty and
     gives its end id alone. Repeated rows are written as often as they come. Ids
     are unsigned 16-bit numbers, so the vocabulary must have at most 65,536. The
-    last sequence of each reading task is padded with zeros.
+    last sequence of each reading task is padded with zeros; `length` is its
+    number of ids without them.
     """
     work = Workspace(docs.sparkSession, "token-shards")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -135,7 +140,7 @@ def token_shards(docs: DataFrame, tokenizer: str, length: int = LENGTH, key: int
     first = counts.select("shard", F.coalesce(before, F.lit(0)).alias("first_slot"))
     return placed.join(F.broadcast(first), "shard").select(
         (F.col("first_slot") + F.col("place")).alias("slot"), F.lit(work.path("shards")).alias("folder"), "file",
-        "place", "ids_crc32")
+        "place", "ids_crc32", "length")
 
 
 def read_sequences(index: DataFrame, length: int = LENGTH, first_slot: int = 0) -> DataFrame:

@@ -25,7 +25,6 @@ from haulwise.llm import (
     toxicity,
     warc,
 )
-from haulwise.llm.tokens import WordBpe
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n int, hash string, component string"
 
@@ -138,7 +137,9 @@ def test_shards_hold_every_token_once_in_a_keyed_order(docs, texts):
     index = token_shards.token_shards(docs, file, length=64)
     rows = {r.slot: r.ids for r in token_shards.read_sequences(index, 64).collect()}
     assert sorted(rows) == list(range(len(rows)))
-    expected = Counter(i for part in WordBpe(file).encode([t or "" for _, t in texts]) for i in part.tolist())
+    plain = Tokenizer.from_file(file)
+    expected = Counter(i for _, t in texts for i in plain.encode(t or "", add_special_tokens=False).ids)
+    assert sum(r.length for r in index.collect()) == expected.total() + len(texts)
     expected[token_shards.END_ID] += len(texts)
     found = Counter(i for ids in rows.values() for i in ids)
     assert {k: v for k, v in found.items() if k != token_shards.PAD_ID} == {
@@ -291,3 +292,44 @@ def test_empty_tables_give_empty_results(empty):
                    token_shards.token_shards(empty, file), toxicity.scored_documents(empty, labels),
                    licences.licence_matches(empty), warc.archived_pages(pages)):
         assert result.count() == 0
+
+
+def test_licences_of_one_family_get_their_own_names(spark):
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+    texts = [licences.TEMPLATES[n].replace("This program", "This invented tool") for n in names]
+    texts.append(licences.TEMPLATES["GPL-3.0"].replace("version 3", "version 9"))
+    found = licences.licence_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licence for r in found} == dict(enumerate(names))
+
+    def pairs(text: str) -> set[tuple[str, str]]:
+        own = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        return set(zip(own[:-1], own[1:]))
+
+    for r in found:
+        a, b = pairs(texts[r.doc_id]), pairs(licences.TEMPLATES[r.licence])
+        assert r.dice == pytest.approx(2 * len(a & b) / (len(a) + len(b)))
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Invented rows whose further columns have names that the operators use themselves."""
+    rows = [(1, "same text", "en", "a", 9, "p", "q"), (2, "same text", "en", "a", 9, "r", "s"),
+            (3, None, None, "empty", None, "t", "u"), (4, "other words here", "en", "a", 16, "v", "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "text_sha256 string, _dropped string").withColumn("_sha", F.lit(1))
+    kept = exact_dedup.distinct_documents(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, 4}
+    kept = near_dedup.without_near_duplicates(kept)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, 4}
+    mixed = corpus_pipeline.mix_sources(spark, kept, "")
+    assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} == {1, 3, 4}
+
+
+def test_no_sequence_holds_a_document_and_its_copy(spark):
+    """Invented texts, each of which comes three times in a row."""
+    rng = random.Random(9)
+    rows = [(k, " ".join(words(rng, rng.choice([5, 40, 300])))) for k in range(60) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    starts = Counter((p.sequence_id, p.doc_id, p.start) for p in pieces)
+    assert max(starts.values()) == 1
+    assert sum(p.length for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)
