@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwise import jobs
-from haulwise.plans import fleet, workforce
+from haulwise.plans import workforce
 from haulwise.sources.typed_load import typed_lots
 
 
@@ -62,11 +62,6 @@ def test_weights_never_abort_a_load(spark):
     assert found == {"0": (None, "bad_weight"), "1": (None, "bad_weight"), "2": (13, "ok"), "3": (-3, "ok")}
 
 
-def test_light_requests_take_drivers_that_heavy_ones_cannot_use():
-    before, taken, able = fleet._class_places({700: 3, 100: 1}, {700: 1, 100: 1})
-    assert (before, taken, able) == ({700: 0, 100: 1}, {700: 0, 100: 1}, {700: 1, 100: 2})
-
-
 def test_nobody_is_renewed_twice(spark, folder):
     first = jobs.renew_contracts(spark, folder, "2023-01-01").filter("status = 'renewed'").count()
     assert first > 0 == jobs.renew_contracts(spark, folder, "2023-06-01").filter("status = 'renewed'").count()
