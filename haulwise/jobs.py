@@ -251,10 +251,13 @@ def populate_company(spark: SparkSession, path: str) -> DataFrame:
     Writes the stored tables and, for each, a quarantine of refused rows with their reasons.
     Returns for every key whether it is stored, and why not.
     """
-    tables = _all_tables(spark, path)
-    tables["attendance"] = current.current_attendance(tables["attendance"])
-    tables["lot"] = current.current_lots(tables["lot"])
-    store = job_store(spark, "populate_company", path)
+    return load_company(job_store(spark, "populate_company", path), _all_tables(spark, path))
+
+
+def load_company(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Load `tables` into `store` as `populate_company` does, and return its report."""
+    tables = tables | {"attendance": current.current_attendance(tables["attendance"]),
+                       "lot": current.current_lots(tables["lot"])}
     stored: dict[str, DataFrame] = {}
     reports_by_table = []
     for name in TABLE_ORDER:
@@ -265,6 +268,34 @@ def populate_company(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports_by_table)
 
 
+def admit_intake(company: TableStore, texts: dict[str, DataFrame], batch: str) -> DataFrame:
+    """Take rows that arrive as text into a company that `load_company` stored, parents first.
+
+    `texts` holds rows of any tables, every column as text, as `read_text_table`
+    returns them. New rows may refer to stored rows and to those accepted before
+    them in the same delivery. Accepted rows are added to `{table}_added` and
+    refused ones to `{table}_refused`; a delivery sent again under its `batch`
+    label adds nothing. Returns every distinct row as JSON, whether it is stored
+    and why not.
+    """
+    stored: dict[str, DataFrame] = {}
+    verdicts = []
+    for name in TABLE_ORDER:
+        added, judged = f"{name}_added", None
+        stored[name] = company.read(name)
+        if company.has_parts(added):
+            stored[name] = stored[name].unionByName(company.read_parts(added))
+        if name in texts:
+            judged = company.read_part(f"{name}_verdicts", batch)
+            if judged is None:
+                judged = company.add_part(f"{name}_verdicts", population.judge_text(name, texts[name], stored, _checkpoint), batch)
+            new = company.add_part(added, judged.filter("reason is null").drop("reason", "line"), batch)
+            company.add_part(f"{name}_refused", judged.filter("reason is not null").select("line", "reason"), batch)
+            stored[name] = stored[name].unionByName(new)
+            verdicts.append(judged.select(F.lit(name).alias("tbl"), "line", F.col("reason").isNull().alias("stored"), "reason"))
+    return reduce(DataFrame.unionByName, verdicts)
+
+
 # ---------------------------------------------------------------- typed loads and current rows
 
 def load_attendance(spark: SparkSession, path: str) -> DataFrame:

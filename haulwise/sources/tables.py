@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from haulwise.schema import SCHEMAS
 from haulwise.session import sync_checkpoint_dir
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read rows of one table from comma-separated text files with a header, every column as text.
+
+    `broken_line` holds the line where it has too many or too few columns, else null.
+    """
+    text = StructType([StructField(c, StringType()) for c in [*SCHEMAS[name].fieldNames(), "broken_line"]])
+    return (spark.read.schema(text).option("header", True).option("enforceSchema", False).option("escape", '"')
+            .option("columnPruning", False).option("columnNameOfCorruptRecord", "broken_line").csv(path))
+
+
 class Tables:
     """Lazy access to the tables of one folder: `Tables(spark, path).trip` is a DataFrame."""
 
