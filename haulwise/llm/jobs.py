@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulwise.llm import (
     best_fit,
@@ -62,8 +63,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """SimHash fingerprints of all documents and of an edited version of each."""
-    return simhash.edit_sensitivity(table(spark, folder, "documents"))
+    """The SimHash fingerprint of every document."""
+    return simhash.with_fingerprints(table(spark, folder, "documents").select("doc_id", F.col("text").alias("fingerprint")),
+                                     ["fingerprint"])
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:

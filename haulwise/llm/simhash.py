@@ -8,27 +8,26 @@ fingerprints estimates the angle between the texts' term vectors.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from haulwise.llm.shingles import mix, text_slices, word_hashes
-from haulwise.llm.workspace import Workspace
 
 BITS = 128
 # The votes of each byte value: +1 for a set bit, -1 for a clear one.
 _VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
 
-def fingerprints(texts: list[str]) -> np.ndarray:
+def fingerprints(texts: list[str] | pa.Array) -> np.ndarray:
     """One row of 16 bytes per text; a text without words has all bits clear. Terms are words."""
     out = np.zeros((len(texts), BITS // 8), np.uint8)
-    for row, end, data, offsets in text_slices(pa.array(texts, pa.large_string())):
+    for row, end, data, offsets in text_slices(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())):
         hashes, first = word_hashes(data, offsets)
         text = np.repeat(np.arange(end - row, dtype=np.uint64), np.diff(first))
         # text number in the upper 24 bits and 40 bits of the word's hash: one sort counts all words of all texts
@@ -42,96 +41,41 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     return out
 
 
-def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Estimated cosine similarity from the share of differing bits, 0 for unrelated texts and 1 for equal ones."""
-    differing = np.bitwise_count(left ^ right).sum(axis=1)
-    return np.clip(np.cos(np.pi * differing / BITS), 0, 1)
+def with_fingerprints(docs: DataFrame, texts: list[str]) -> DataFrame:
+    """`docs` with the text columns `texts` replaced by their fingerprints, as 32 hexadecimal digits.
 
-
-DESCRIBED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-             "near_edited double, near_next double")
-
-
-def _described(ids: list, texts: list[str], following: list[str]) -> list[pa.Array]:
-    """The columns of DESCRIBED for texts and the text that follows each of them."""
-    edited = [t[:len(t) - len(t) // 2] + n[:len(t) // 2] for t, n in zip(texts, following, strict=True)]
-    own, changed, after = fingerprints(texts), fingerprints(edited), fingerprints(following[-1:])
-    after = np.concatenate((own[1:], after)) if len(own) else own
-    return [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-            pa.array([sha256(e.encode()).hexdigest() for e in edited], pa.string()),
-            pa.array([f.tobytes().hex() for f in own], pa.string()),
-            pa.array([f.tobytes().hex() for f in changed], pa.string()),
-            pa.array(likeness(own, changed)), pa.array(likeness(own, after))]
-
-
-def edit_sensitivity(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text and show how it reacts to an edit: the columns of DESCRIBED.
-
-    In the edited text the last half of the characters gives way to the first as
-    many of the next document, by descending doc_id; the last document is
-    followed by the first. A null text is empty. Rows that repeat a doc_id
-    follow each other in the order of their texts; rows without one come last.
-
-    Documents are sorted over all tasks by id, so neighbours meet in one task
-    and each text moves once. The ends of the partitions, two texts for each,
-    are kept apart and paired afterwards.
+    A null text stays null; an empty one, like any text without words, has all bits clear.
     """
-    work = Workspace(docs.sparkSession, "edit-sensitivity")
-    names = [c.split()[0] for c in DESCRIBED.split(", ")]
+    schema = StructType([StructField(f.name, f.dataType) for f in docs.schema])
+    places = [schema.names.index(t) for t in texts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held, first = TaskContext.get().partitionId(), None, None
-
-        def edge(kind: str, row: tuple) -> pa.RecordBatch:
-            columns = [pa.array([None], f.type) for f in _described([], [], [])]
-            columns[0] = pa.array([row[0]], pa.int64())
-            return pa.RecordBatch.from_arrays(
-                [*columns, pa.array([kind]), pa.array([task], pa.int64()), pa.array([row[1]])],
-                names=[*names, "edge", "part", "text"])
-
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = list(zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True))
-                if first is None:
-                    first = rows[0]
-                    yield edge("first", first)
-                if held is not None:
-                    rows.insert(0, held)
-                held = rows.pop()
-                if rows:
-                    ids, texts = map(list, zip(*rows, strict=True))
-                    columns = _described(ids, texts, [*texts[1:], held[1]])
-                    empty = [pa.nulls(len(ids), t) for t in (pa.string(), pa.int64(), pa.string())]
-                    yield pa.RecordBatch.from_arrays([*columns, *empty], names=[*names, "edge", "part", "text"])
-        if held is not None:
-            yield edge("last", held)
-
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = work.store(texts.repartitionByRange(order[0]).sortWithinPartitions(*order).mapInArrow(
-        run, f"{DESCRIBED}, edge string, part long, text string"), "described")
-    first = found.filter("edge = 'first'").select("part", F.col("text").alias("following"))
-    parts = first.select("part")
-    after = F.coalesce(F.lead("part").over(Window.orderBy("part")),
-                       F.min("part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)))
-    pairs = (found.filter("edge = 'last'").select("doc_id", "part", "text")
-             .join(parts.select("part", after.alias("next_part")), "part")
-             .join(first.withColumnRenamed("part", "next_part"), "next_part").select("doc_id", "text", "following"))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays(_described([row["doc_id"]], [row["text"]], [row["following"]]),
-                                                 names=names)
+                columns = batch.slice(at, 500).columns
+                for place in places:
+                    own = columns[place]
+                    prints = [f.tobytes().hex() for f in fingerprints(own)]
+                    columns[place] = pc.if_else(own.is_valid(), pa.array(prints, pa.string()), None)
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return found.filter("edge is null").select(*names).unionByName(pairs.mapInArrow(finish, DESCRIBED))
+    return docs.mapInArrow(run, schema)
 
 
 def _half(column: str, start: int) -> Column:
     return F.conv(F.substring(column, start, 16), 16, -10).cast("long")
 
 
+def distance(left: str, right: str) -> Column:
+    """The number of bits in which two columns of fingerprints differ."""
+    return sum(F.bit_count(_half(left, at).bitwiseXOR(_half(right, at))) for at in (1, 17))
+
+
+def likeness(left: str, right: str) -> Column:
+    """Estimated cosine similarity of the texts: 0 for unrelated texts and 1 for equal ones."""
+    return F.greatest(F.cos(distance(left, right) * np.pi / BITS), F.lit(0.0))
+
+
 def within_radius(queries: DataFrame, known: DataFrame, radius: int = 3) -> DataFrame:
     """Pairs of different fingerprints (`fingerprint`, `near`, `distance`) that differ in at most `radius` bits.
 
@@ -148,7 +92,6 @@ def within_radius(queries: DataFrame, known: DataFrame, radius: int = 3) -> Data
         return df.select("fingerprint").filter("fingerprint is not null").distinct().select(
             F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
 
-    distance = sum(F.bit_count(_half("fingerprint", at).bitwiseXOR(_half("near", at))) for at in (1, 17))
     met = tables(queries, "fingerprint").join(tables(known, "near"), "key").filter("fingerprint != near")
-    return met.select("fingerprint", "near", distance.alias("distance")).filter(
+    return met.select("fingerprint", "near", distance("fingerprint", "near").alias("distance")).filter(
         F.col("distance") <= radius).distinct()

@@ -165,14 +165,16 @@ def test_archives_return_what_was_written(spark):
         i: ("revisit", 2) if i == 1 else ("response", None) for i in found}
 
 
-def test_fingerprints_react_to_edits(docs, texts):
-    found = {r.doc_id: r for r in simhash.edit_sensitivity(docs).collect()}
-    ordered = sorted(texts, reverse=True)
-    for (i, t), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
-        t, following = t or "", following or ""
-        edited = t[:len(t) - len(t) // 2] + following[:len(t) // 2]
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[i].edited_fingerprint == simhash.fingerprints([edited])[0].tobytes().hex()
+def test_fingerprints_estimate_how_alike_texts_are(spark, docs, texts):
+    found = {r.doc_id: r.text for r in simhash.with_fingerprints(docs.select("doc_id", "text"), ["text"]).collect()}
+    assert found.keys() == {i for i, _ in texts} and [found[i] for i, t in texts if t is None] == [None]
+    own = " ".join(words(random.Random(3), 400))
+    other = own.split()
+    rows = [(own, own.upper()), (own, " ".join(other[:200] + words(random.Random(5), 200))),
+            (own, " ".join(words(random.Random(6), 400))), ("", " \n")]
+    pairs = simhash.with_fingerprints(spark.createDataFrame(rows, "a string, b string").coalesce(1), ["a", "b"])
+    same, half, none, empty = [r[0] for r in pairs.select(simhash.likeness("a", "b")).collect()]
+    assert same == empty == 1 and abs(half - 0.5) < 0.25 and none < 0.35
 
 
 def test_block_tables_find_all_fingerprints_in_the_radius(spark):
@@ -288,7 +290,7 @@ def test_empty_tables_give_empty_results(empty):
     labels = empty.select("doc_id", F.lit(1).alias("toxic"))
     pages = empty.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
     for result in (near_dedup.near_duplicates(empty), exact_dedup.exact_duplicates(empty), packing.pack(empty, file),
-                   line_dedup.drop_repeated_lines(empty), simhash.edit_sensitivity(empty), mixing.mix(empty),
+                   line_dedup.drop_repeated_lines(empty), simhash.with_fingerprints(empty, ["text"]), mixing.mix(empty),
                    token_shards.token_shards(empty, file), toxicity.scored_documents(empty, labels),
                    licences.licence_matches(empty), warc.archived_pages(pages)):
         assert result.count() == 0
