@@ -39,8 +39,8 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of lines (hash_a, hash_b, row, doc_id) as a run, then merge full levels."""
-        once = lines.groupBy(*HASH, "row").agg(F.max("doc_id").alias("last_id"))
-        run = once.groupBy(*HASH).agg(F.count(F.lit(1)).alias("documents"), F.max("last_id").alias("last_id"))
+        once = lines.select(*HASH, "row", "doc_id").distinct()
+        run = once.groupBy(*HASH).agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_id"))
         level = 0
         while True:
             if level == len(self.levels):
@@ -56,11 +56,6 @@ class LineRuns:
         runs = [run for level in self.levels for run in level]
         return runs[0] if len(runs) == 1 else self._merged(runs)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The lines of a new batch that no run holds, by an anti-join with each run."""
-        return reduce(lambda left, run: left.join(run.select(*HASH), HASH, "left_anti"),
-                      [run for level in self.levels for run in level], lines)
-
 
 def _row() -> Column:
     """Tells rows apart by id and text, so that rows that repeat only an id keep their own lines."""
@@ -107,9 +102,12 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 5, least: int = 40, ba
         runs.add(lines.filter(F.pmod("row", F.lit(batches)) == batch))
     repeated = work.store(runs.lines().filter(F.col("documents") >= documents), "repeated")
     drop = (join_spread(lines, repeated, HASH, "documents", "row")
-            .filter(~F.col("doc_id").eqNullSafe(F.col("last_id"))).groupBy("row")
+            .filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
+            .groupBy(F.col("row").alias("cut_row"), F.col("doc_id").alias("cut_id"))
             .agg(F.sort_array(F.collect_set("place")).alias("drop")))
-    marked = docs.withColumn("row", _row()).join(drop, "row", "left")
+    # by id too, as the hashes of two among billions of rows may be equal
+    same = (F.col("row") == F.col("cut_row")) & F.col("doc_id").eqNullSafe(F.col("cut_id"))
+    marked = docs.withColumn("row", _row()).join(drop, same, "left")
     return marked.select(
         "doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"),
