@@ -53,6 +53,21 @@ def test_streams_read_tables_stored_as_folders(spark, folder):
     assert jobs.attendance_stream_hours(spark, f"{folder}/other").count() == expected > 0
 
 
+def _micro_batches(spark, job: str, table: str, folder: str) -> int:
+    """Run a stream job over a table of five files; the number of micro-batches that it took."""
+    rows = spark.read.parquet(f"{folder}/{table}.parquet")
+    os.rename(f"{folder}/{table}.parquet", f"{folder}/old")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/old")
+    rows.repartition(5).write.parquet(f"{folder}/{table}.parquet")
+    assert getattr(jobs, job)(spark, folder).count() > 0
+    commits = jobs.job_store(spark, job, folder).root.removeprefix("file:") + "/_checkpoint/commits"
+    return sum(name.isdigit() for name in os.listdir(commits))
+
+
+def test_lots_that_wait_are_admitted_in_one_micro_batch(spark, folder):
+    assert _micro_batches(spark, "lot_stream_admission", "lot", folder) == 1
+
+
 def test_weights_never_abort_a_load(spark):
     texts = ["12\n", "9" * 38 + ".5", "12.5", "-3"]
     rows = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "waybill string, weight string")
