@@ -68,6 +68,10 @@ def test_lots_that_wait_are_admitted_in_one_micro_batch(spark, folder):
     assert _micro_batches(spark, "lot_stream_admission", "lot", folder) == 1
 
 
+def test_attendance_that_waits_is_counted_in_one_micro_batch(spark, folder):
+    assert _micro_batches(spark, "attendance_stream_hours", "attendance", folder) == 1
+
+
 def test_weights_never_abort_a_load(spark):
     texts = ["12\n", "9" * 38 + ".5", "12.5", "-3"]
     rows = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "waybill string, weight string")
