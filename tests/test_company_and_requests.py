@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulwise import jobs
 from haulwise.operators.ranking import latest_before
-from haulwise.plans import integrity, requests
+from haulwise.plans import integrity, population, requests
 from haulwise.plans.current import current_attendance, current_lots
 from haulwise.schema import PRIMARY_KEYS, REFERENCES, SCHEMAS, TABLE_ORDER, UNIQUE_COLUMNS
 from haulwise.sources.tables import Tables
@@ -160,3 +160,18 @@ def test_latest_before_looks_back_over_all_partitions(spark):
     found = latest_before(spark.createDataFrame(rows, "n int, v string").repartition(7), ["n"], "v", "last").collect()
     expected = {k: next((v for _, v in rows[:k][::-1] if v), None) for k, _ in rows}
     assert {r.n: r["last"] for r in found} == expected
+
+
+def test_rows_of_a_keyed_table_are_judged_in_one_pass(spark):
+    a, b = "SVWTOZ47C55A670H", "XDCTHH65E00I436V"  # made up
+    rows = spark.sql("select timestamp_ntz'2022-01-03 08:00' departs_at, d driver_id, '92956879964' supplier_id, cast(km as decimal(4,0)) km, "
+                     "cast(1 as bigint) stops, cast(4 as bigint) hours from values "
+                     f"('{a}', 300), ('{a}', 200), ('{a}', 200), ('{b}', 100) as t(d, km)")
+    drivers = spark.createDataFrame([(a,)], "employee_id string")
+
+    def stored(_):
+        raise AssertionError("rows are stored on the way")
+
+    judged = population.judge_table("trip", rows, {"driver": drivers}, stored)
+    assert sorted((r.driver_id, int(r.km), r.reason) for r in judged.collect()) == [
+        (a, 200, None), (a, 300, "duplicate_key"), (b, 100, "orphan")]
