@@ -38,6 +38,14 @@ def test_new_files_in_a_known_folder_are_a_new_batch(spark, folder):
     assert stored.count() == count + 1 and stored.columns == people.columns
 
 
+def test_first_verdicts_are_not_looked_up_again(spark, folder, capsys):
+    judged = jobs.admit_lots(spark, folder)
+    judged.explain()
+    assert "Join" not in capsys.readouterr().out
+    again = jobs.admit_lots(spark, folder)
+    assert judged.exceptAll(again).isEmpty() and again.exceptAll(judged).isEmpty()
+
+
 def test_bonus_keeps_every_payslip_once(spark):
     rows = spark.sql("select date'2022-06-27' pay_date, 'AAA0000001' contract_id, cast(a as decimal(8,2)) amount, "
                      "cast(1 as decimal(7,2)) deductions from values (1000.1), (1000.2), (9000) as t(a)")
