@@ -175,3 +175,22 @@ def test_rows_of_a_keyed_table_are_judged_in_one_pass(spark):
     judged = population.judge_table("trip", rows, {"driver": drivers}, stored)
     assert sorted((r.driver_id, int(r.km), r.reason) for r in judged.collect()) == [
         (a, 200, None), (a, 300, "duplicate_key"), (b, 100, "orphan")]
+
+
+def test_rows_are_moved_once_to_judge_them(spark):
+    """Copies, repeated keys and lost parents are found in one shuffle by key, for current versions too."""
+    # all codes are made up
+    trip = spark.createDataFrame([(datetime(2022, 1, 3, 8), "ABCDEF80A01B123C", "12345678901", None, 1, 2)] * 2, SCHEMAS["trip"])
+    driver = spark.createDataFrame([("BBCDEF80A01B123C", "C", "AA1234567A", "AA123AA")], SCHEMAS["driver"])
+    shipment = spark.createDataFrame([("0000000001", None, None, None, None)], SCHEMAS["shipment"])
+    lot = spark.createDataFrame([("AAAA000001", t, "5", "tiles", datetime(2022, 1, day)) for day, t in (
+        (3, "0000000002"), (4, "0000000001"), (4, "0000000001"))] + [
+        ("AAAA000002", "0000000002", "5", "tiles", datetime(2022, 1, 3))], SCHEMAS["lot"])
+    judged = [population.judge_table("trip", trip.withColumn("km", F.lit(10).cast("decimal(4,0)")), {"driver": driver}, jobs._checkpoint),
+              population.judge_table("lot", current_lots(lot, counted=False), {"shipment": shipment}, jobs._checkpoint, lot)]
+    for rows in judged:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    assert [r.reason for r in judged[0].collect()] == ["orphan"]
+    assert {r.waybill: (r.tracking_id, r.reason) for r in judged[1].collect()} == {
+        "AAAA000001": ("0000000001", None), "AAAA000002": ("0000000002", "orphan")}
