@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulwise import jobs
-from haulwise.plans import workforce
+from haulwise.plans import rules, workforce
 from haulwise.sources.typed_load import typed_lots
 
 
@@ -111,3 +112,18 @@ def test_scheduled_requests_keep_their_trips(spark, folder):
     for table, key in (("trip", ["departs_at", "driver_id"]), ("shipment", ["tracking_id"]), ("lot", ["waybill"])):
         rows = store.read_parts(table).select(*key)
         assert rows.count() == rows.distinct().count() == done
+
+
+def test_lots_are_moved_once_to_meet_their_trips(spark):
+    # made-up rows; the shipment came twice, and so did the first lot
+    lots = spark.sql("select waybill, tracking_id, cast(weight as bigint) weight, 'tiles' goods, timestamp_ntz'2022-01-03 08:00' "
+                     "received_at, 'ok' status from values ('W1', 'T1', 60), ('W1', 'T1', 60), ('W2', 'T1', 50), ('W3', 'T9', 1) "
+                     "as t(waybill, tracking_id, weight)")
+    shipment = spark.sql("select 'T1' tracking_id, timestamp_ntz'2022-01-03 06:00' departs_at, 'D1' driver_id from range(2)")
+    driver = spark.createDataFrame([("D1", "P1")], "employee_id string, plate string")
+    vehicle = spark.createDataFrame([("P1", 100)], "plate string, payload int")
+    plan = rules.lot_trips(lots, shipment, driver, vehicle)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftOuter, \((\w+)#", plan)[1] == "tracking_id"
+    found = rules.rule_trip_payload(lots, shipment, driver, vehicle).collect()
+    assert sorted((r.waybill, r.accepted, r.reason) for r in found) == [
+        ("W1", True, None), ("W2", False, "overweight"), ("W3", False, "no_vehicle")]
